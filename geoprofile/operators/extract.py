@@ -11,18 +11,24 @@ the pages of its own input split, which scales linearly with the archive.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoprofile.functions import pagetree
+from geoprofile.functions.pagetree import read_page
+
+# The page reader travels with each task by value, so executors need only
+# PySpark and the standard library, not this package on their path.
+cloudpickle.register_pickle_by_value(pagetree)
+
 HITS_TYPE = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 
 
 def _parse_batches(rules, html_col):
     import pyarrow as pa
 
-    from geoprofile.functions.pagetree import read_page
-
     hits_type = pa.map_(pa.string(), pa.list_(pa.string()))
 
     def run(batches):

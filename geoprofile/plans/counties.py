@@ -15,7 +15,7 @@ from geoprofile.functions import text as tx
 from geoprofile.operators.extract import extract_page_hits, hit
 from geoprofile.plans.rules import (COUNTY_DWELLINGS, COUNTY_HOUSEHOLD_PAIRS, COUNTY_INDUSTRIES,
                                     COUNTY_RACES, COUNTY_WORKER_TYPES, county_rules)
-from geoprofile.plans.zips import PAGE_COLS, flatten_scalars, usable
+from geoprofile.plans.zips import flatten_scalars, select_pages
 
 
 def county_name_col(url: Column) -> Column:
@@ -23,12 +23,10 @@ def county_name_col(url: Column) -> Column:
     return F.regexp_replace(tx.url_segment(url), "%20", " ")
 
 
-def county_hits(pages: DataFrame, sections=None, only_usable: bool = True) -> DataFrame:
+def county_hits(pages: DataFrame, sections=None, only_usable: bool | str = True) -> DataFrame:
     """Parse each distinct archived county page once; adds ``county_name``,
     ``has_html`` and ``hits`` and drops the HTML."""
-    df = pages.select(*PAGE_COLS)
-    if only_usable:
-        df = usable(df)
+    df = select_pages(pages, only_usable)
     df = df.withColumn("has_html", tx.non_empty(F.col("html")))
     parsed = extract_page_hits(df, county_rules(sections))
     return (parsed.dropDuplicates(["page_id"])

@@ -23,17 +23,25 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & tx.non_empty(F.col("html")))
 
 
-def zip_hits(pages: DataFrame, names=None, only_usable: bool = True,
+def select_pages(pages: DataFrame, only_usable: bool | str = True) -> DataFrame:
+    """``True``: usable fetches; ``"html"``: any page with a body; ``False``: all."""
+    df = pages.select(*PAGE_COLS)
+    if only_usable == "html":
+        return df.where(tx.non_empty(F.col("html")))
+    return usable(df) if only_usable else df
+
+
+def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
              label_year: dict | None = None) -> DataFrame:
     """Parse each distinct archived ZIP page once.
 
     Returns the page columns without ``html`` plus ``zip_code`` (from the
     requested URL), ``has_html`` and ``hits``.  Repeated archive records are
-    removed after parsing, on the small parsed rows rather than the HTML.
+    removed after parsing, on the small parsed rows rather than the HTML:
+    repeats are rare, and moving parsed values is far cheaper than moving
+    page bodies through a shuffle.
     """
-    df = pages.select(*PAGE_COLS)
-    if only_usable:
-        df = usable(df)
+    df = select_pages(pages, only_usable)
     df = df.withColumn("has_html", tx.non_empty(F.col("html")))
     parsed = extract_page_hits(df, zip_rules(names, label_year))
     return (parsed.dropDuplicates(["page_id"])
