@@ -112,3 +112,88 @@ def archive_arrival_lag(zip_pages: DataFrame, county_pages: DataFrame) -> DataFr
             .agg(F.count(F.lit(1)).alias("pages"),
                  F.sum((F.col("lag") > 86_400_000_000).cast("bigint")).alias("late_pages"),
                  (F.max("lag") / F.lit(3_600_000_000.0)).alias("max_lag_hours")))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------
+# Plain-SQL statements of what the jobs above return, used by the tests.
+
+def _segment_sql(url: str) -> str:
+    """Last path segment without query, fragment or final .html."""
+    return (f"regexp_replace(regexp_extract(regexp_replace({url}, '[?#].*$', ''), '[^/]*$'), "
+            f"'\\.html$', '')")
+
+
+def _normalized_sql(url: str) -> str:
+    return f"regexp_replace(regexp_replace({url}, '[?#].*$', ''), '^https://', 'http://')"
+
+
+_USABLE_SQL = "(http_status = 200 AND html IS NOT NULL AND length(html) > 0)"
+
+PAGE_KEYS_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT 'zip' AS kind, page_id, {_segment_sql('url')} AS key FROM zip_pages
+  UNION ALL
+  SELECT DISTINCT 'county', page_id, replace({_segment_sql('url')}, '%20', ' ') FROM county_pages)
+SELECT kind, page_id, key,
+       CASE WHEN kind = 'county' AND contains(key, '_County-')
+            THEN regexp_extract(key, '^(.*)_County-', 1) END AS name,
+       CASE WHEN kind = 'county' AND contains(key, '_County-')
+            THEN regexp_extract(key, '^.*_County-(.*)$', 1) END AS state
+FROM k
+"""
+
+ARCHIVE_DEDUP_SQL = """
+SELECT page_id, count(*) AS copies, any_value(url) AS url, any_value(fetched_at) AS fetched_at,
+       any_value(archived_at) AS archived_at, any_value(http_status) AS http_status,
+       any_value(length(html))::INTEGER AS html_chars
+FROM zip_pages GROUP BY page_id
+"""
+
+LATEST_ZIP_PAGES_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT page_id, {_segment_sql('url')} AS zip_code, fetched_at
+  FROM zip_pages WHERE {_USABLE_SQL})
+SELECT zip_code, arg_max(page_id, (fetched_at, page_id)) AS page_id, count(*) AS n_usable,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM u GROUP BY zip_code
+"""
+
+_FRONTIER_SQL = """
+frontier AS (
+  SELECT DISTINCT zip_code, 'http://places.example/zips/' || zip_code || '.html' AS url
+  FROM (SELECT regexp_replace(zip_code,
+    '^[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1C}-\\x{1F}]+|[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1C}-\\x{1F}]+$',
+    '', 'g') AS zip_code FROM postal_codes))"""
+
+ATTACH_PAGES_SQL = f"""
+WITH {_FRONTIER_SQL},
+p AS (SELECT DISTINCT page_id, {_normalized_sql('url')} AS url, http_status, fetched_at
+      FROM zip_pages)
+SELECT f.zip_code, p.page_id, p.http_status, p.fetched_at
+FROM frontier f JOIN p USING (url)
+"""
+
+MISSING_PAGES_SQL = f"""
+WITH {_FRONTIER_SQL},
+p AS (SELECT DISTINCT page_id, {_normalized_sql('url')} AS url, {_USABLE_SQL} AS usable
+      FROM zip_pages),
+m AS (SELECT f.zip_code, count(p.page_id) AS n_fetches, coalesce(bool_or(p.usable), false) AS ok
+      FROM frontier f LEFT JOIN p USING (url) GROUP BY f.zip_code)
+SELECT zip_code, CASE WHEN n_fetches = 0 THEN 'none' ELSE 'unusable' END AS reason, n_fetches
+FROM m WHERE NOT ok
+"""
+
+ARCHIVE_ARRIVAL_LAG_SQL = """
+WITH d AS (
+  SELECT DISTINCT 'zip' AS kind, page_id, fetched_at, archived_at FROM zip_pages
+  UNION ALL
+  SELECT DISTINCT 'county', page_id, fetched_at, archived_at FROM county_pages),
+l AS (
+  SELECT kind, DATE '1970-01-01' + CAST(floor(epoch_us(fetched_at) / 86400000000) AS INTEGER)
+           AS fetch_day,
+         epoch_us(archived_at) - epoch_us(fetched_at) AS lag
+  FROM d)
+SELECT kind, fetch_day, count(*) AS pages, sum(CASE WHEN lag > 86400000000 THEN 1 ELSE 0 END)
+         AS late_pages, max(lag) / 3600000000.0 AS max_lag_hours
+FROM l GROUP BY 1, 2
+"""

@@ -88,18 +88,18 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 # --- ZIP profiles -----------------------------------------------------------------
 
 ZIP_CURRENT_COLS = {
-    "state": F.col("profile.state"),
-    "county": F.col("profile.county.name"),
-    "cost_of_living": F.col("profile.cost_of_living"),
-    "population_2016": F.col("profile.population_info.total.y2016"),
-    "household_income": F.col("profile.household_info.detail.household_income.zip"),
+    "state": "profile.state",
+    "county": "profile.county.name",
+    "cost_of_living": "profile.cost_of_living",
+    "population_2016": "profile.population_info.total.y2016",
+    "household_income": "profile.household_info.detail.household_income.zip",
 }
 
 
 def zip_profile_rows(good: DataFrame) -> DataFrame:
     """Rows of the current ZIP table: keys, summary columns, full profile."""
     return good.select("zip_code", "page_id", "fetched_at",
-                       *[c.alias(n) for n, c in ZIP_CURRENT_COLS.items()], "profile")
+                       *[F.col(c).alias(n) for n, c in ZIP_CURRENT_COLS.items()], "profile")
 
 
 def current_zip_profiles(pages: DataFrame) -> DataFrame:
@@ -143,15 +143,15 @@ def zip_profile_load_columns(current: DataFrame) -> DataFrame:
 # --- county profiles ----------------------------------------------------------------
 
 COUNTY_CURRENT_COLS = {
-    "population_2016": F.col("profile.population.y2016.total"),
-    "cost_of_living": F.col("profile.cost_of_living"),
-    "median_household_income": F.col("profile.household.median_household_income.county"),
+    "population_2016": "profile.population.y2016.total",
+    "cost_of_living": "profile.cost_of_living",
+    "median_household_income": "profile.household.median_household_income.county",
 }
 
 
 def county_profile_rows(good: DataFrame) -> DataFrame:
     return good.select("county_name", "page_id", "fetched_at",
-                       *[c.alias(n) for n, c in COUNTY_CURRENT_COLS.items()], "profile")
+                       *[F.col(c).alias(n) for n, c in COUNTY_CURRENT_COLS.items()], "profile")
 
 
 def current_county_profiles(county_pages: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def number_within(df: DataFrame, group: str, order: list[str], bucket: Column,
     offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0))
                            .alias("_offset"))
     local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
-    return (b.withColumn("_local", local).join(offsets, [group, "_bucket"])
+    b = b.withColumn("_local", local)
+    on = (b[group].eqNullSafe(offsets[group])) & (b["_bucket"].eqNullSafe(offsets["_bucket"]))
+    return (b.join(offsets, on).drop(offsets[group]).drop(offsets["_bucket"])
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_local", "_offset"))
 
@@ -202,3 +204,117 @@ def crime_by_county(crime: DataFrame, postal: DataFrame) -> DataFrame:
     return joined.groupBy("state", "county").agg(
         F.count_distinct("zip_code").alias("n_zips"), F.avg("crime_index").alias("mean_index"),
         F.min("crime_index").alias("min_index"), F.max("crime_index").alias("max_index"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------
+# Plain-SQL statements of what the jobs above return, used by the tests.
+# USTRIP removes Unicode white space at both ends, as the jobs do.
+
+WS_CLASS = (r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+            r"\x{205F}\x{3000}\x{1C}-\x{1F}]")
+
+
+def ustrip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
+
+
+POSTAL_SEED_LOAD_SQL = f"""
+WITH c AS (
+  SELECT {ustrip_sql('zip_code')} AS zip_code, {ustrip_sql('place_name')} AS place_name,
+         {ustrip_sql('state')} AS state, {ustrip_sql('state_name')} AS state_name,
+         {ustrip_sql('county')} AS county, latitude, longitude
+  FROM postal_codes),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY zip_code ORDER BY
+           (place_name IS NULL)::INT + (state IS NULL)::INT + (state_name IS NULL)::INT
+           + (county IS NULL)::INT + (latitude IS NULL)::INT + (longitude IS NULL)::INT,
+           place_name NULLS FIRST, county NULLS FIRST, state NULLS FIRST,
+           state_name NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY zip_code) AS n_rows
+  FROM c)
+SELECT zip_code, place_name, state, state_name, county, latitude, longitude, n_rows
+FROM r WHERE rn = 1
+"""
+
+ZIP_FRONTIER_SQL = f"""
+SELECT DISTINCT {ustrip_sql('zip_code')} AS zip_code,
+       'http://places.example/zips/' || {ustrip_sql('zip_code')} || '.html' AS url
+FROM postal_codes
+"""
+
+NUMBER_FRONTIER_SQL = f"""
+WITH s AS (
+  SELECT {ustrip_sql('zip_code')} AS zip_code, min({ustrip_sql('state')}) AS state
+  FROM postal_codes GROUP BY 1)
+SELECT state, zip_code, 'http://places.example/zips/' || zip_code || '.html' AS url,
+       row_number() OVER (PARTITION BY state ORDER BY zip_code) - 1 AS url_index
+FROM s
+"""
+
+COUNTY_SEED_LOAD_SQL = f"""
+SELECT regexp_extract(file_name, '^(.*)_counties\\.txt$', 1) AS state,
+       {ustrip_sql('line')} AS county,
+       {ustrip_sql('line')} || '_County-' || regexp_extract(file_name, '^(.*)_counties\\.txt$', 1)
+         AS stem,
+       CAST(min(line_no) AS INTEGER) AS first_line
+FROM county_lines
+WHERE length({ustrip_sql('line')}) > 0
+GROUP BY 1, 2, 3
+"""
+
+COUNTY_FRONTIER_SQL = f"""
+SELECT DISTINCT regexp_extract(file_name, '^(.*)_counties\\.txt$', 1) AS state,
+       {ustrip_sql('line')} AS county,
+       'http://places.example/county/' || {ustrip_sql('line')} || '_County-'
+         || regexp_extract(file_name, '^(.*)_counties\\.txt$', 1) || '.html' AS url
+FROM county_lines
+WHERE length({ustrip_sql('line')}) > 0
+"""
+
+_CRIME_VALUES_SQL = f"""
+lines AS (
+  SELECT DISTINCT regexp_extract(file_name, '^(.*)_crime\\.csv$', 1) AS state,
+         {ustrip_sql('zip_code')} AS zip_code, crime_index
+  FROM crime_rows),
+typed AS (
+  SELECT *, CASE WHEN regexp_matches({ustrip_sql('crime_index')}, '^-?[0-9]+(\\.[0-9]+)?$')
+                 THEN CAST({ustrip_sql('crime_index')} AS DOUBLE) END AS value
+  FROM lines),
+keyed AS (
+  SELECT *, coalesce(CAST(value AS VARCHAR),
+                     'text:' || coalesce({ustrip_sql('crime_index')}, '')) AS k
+  FROM typed),
+crime_values AS (
+  SELECT state, zip_code, CASE WHEN count(DISTINCT k) = 1 THEN max(value) END AS crime_index,
+         count(DISTINCT k) > 1 AS conflict
+  FROM keyed GROUP BY 1, 2),
+seeds AS (SELECT DISTINCT {ustrip_sql('zip_code')} AS zip_code FROM postal_codes)"""
+
+CRIME_INDEX_LOAD_SQL = f"""
+WITH {_CRIME_VALUES_SQL}
+SELECT v.state, v.zip_code, v.crime_index, s.zip_code IS NOT NULL AS in_seeds
+FROM crime_values v LEFT JOIN seeds s USING (zip_code)
+"""
+
+CRIME_ORPHANS_SQL = f"""
+WITH {_CRIME_VALUES_SQL},
+flagged AS (
+  SELECT t.state, t.zip_code, t.crime_index, s.zip_code IS NULL AS unseeded,
+         t.value IS NULL AS unparsable, coalesce(v.conflict, false) AS conflict
+  FROM typed t LEFT JOIN seeds s USING (zip_code)
+       LEFT JOIN crime_values v ON v.state = t.state AND v.zip_code = t.zip_code)
+SELECT state, zip_code, crime_index, 'unseeded' AS reason FROM flagged WHERE unseeded
+UNION ALL SELECT state, zip_code, crime_index, 'unparsable' FROM flagged WHERE unparsable
+UNION ALL SELECT state, zip_code, crime_index, 'conflict' FROM flagged WHERE conflict
+"""
+
+CRIME_BY_COUNTY_SQL = f"""
+WITH {_CRIME_VALUES_SQL},
+postal AS ({POSTAL_SEED_LOAD_SQL})
+SELECT p.state, upper(p.county) AS county, count(DISTINCT v.zip_code) AS n_zips,
+       avg(v.crime_index) AS mean_index, min(v.crime_index) AS min_index,
+       max(v.crime_index) AS max_index
+FROM crime_values v JOIN postal p ON p.zip_code = v.zip_code AND p.state = v.state
+WHERE v.crime_index IS NOT NULL
+GROUP BY 1, 2
+"""
