@@ -107,8 +107,8 @@ def compound_parts(fmt: str, c: Column) -> dict[str, Column]:
     s = ustrip(c)
     if fmt == "percent-money":  # 0.7% ($1,450)
         return {
-            "percent": parse_percent(_part(s, r"^([^%]*%)")),
-            "money": parse_money(_part(s, r"%[^(]*\(([^)]*)\)")).cast("double"),
+            "percent": parse_percent(_part(s, r"^([^(]*)")),
+            "money": parse_money(_part(s, r"\(([^)]*)\)")).cast("double"),
         }
     if fmt == "money-percent":  # $1,450 (0.7%)
         return {
