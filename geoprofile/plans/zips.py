@@ -8,6 +8,9 @@ job, so a profile never joins topic tables back together.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +51,35 @@ def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
             .withColumn("zip_code", tx.url_segment(F.col("url"))))
 
 
+# --- where raw values come from -----------------------------------------------
+#
+# Topic jobs read raw values straight from the ``hits`` map.  The profile job
+# reads hundreds of them and pairs lists with nested array functions, which
+# Spark evaluates element by element; there, raw values, list entries and
+# header links are first selected once as columns (see :func:`raw_columns`),
+# and the expressions below are built over those columns inside
+# ``with from_columns():``.
+
+_FROM_COLUMNS = contextvars.ContextVar("zip_raw_from_columns", default=False)
+
+
+@contextlib.contextmanager
+def from_columns():
+    token = _FROM_COLUMNS.set(True)
+    try:
+        yield
+    finally:
+        _FROM_COLUMNS.reset(token)
+
+
+def _cols() -> bool:
+    return _FROM_COLUMNS.get()
+
+
 # --- single values ----------------------------------------------------------
 
 def raw(name: str) -> Column:
-    return first_hit(name)
+    return F.col("r_" + name) if _cols() else first_hit(name)
 
 
 def value(name: str) -> Column:
@@ -65,6 +93,8 @@ def compound(name: str) -> dict[str, Column]:
 
 
 def pair_raw(name: str) -> tuple[Column, Column]:
+    if _cols():
+        return F.col("rl_" + name), F.col("rs_" + name)
     return first_hit(name + ".local"), first_hit(name + ".state")
 
 
@@ -104,9 +134,15 @@ def list_parts(name: str) -> dict[str, Column]:
     return parts
 
 
+def misaligned(name: str) -> Column:
+    return F.col("m_" + name) if _cols() else list_parts(name)["misaligned"]
+
+
 def list_entries(name: str) -> Column:
     """``array<struct<pos, label, key, raw, ...>>`` of a list block, paired by
     position; empty when misaligned or absent.  Not yet de-duplicated."""
+    if _cols():
+        return F.col("e_" + name)
     f = ZIP_FIELDS[name]
     p = list_parts(name)
     driver = p["value"] if f.shape == "TITLED" else p["label"]
@@ -158,6 +194,8 @@ def entries_map(name: str, value_expr=None) -> Column:
 
 def header_links() -> Column:
     """``array<struct<pos, text, href, small, name, state, has_comma>>``."""
+    if _cols():
+        return F.col("links")
     texts, hrefs, smalls = hit("header.text"), hit("header.href"), hit("header.small")
 
     def link(t, i):
@@ -198,8 +236,11 @@ def nearest_locations() -> Column:
 
 # --- notable places -------------------------------------------------------------
 
-def notable_entries() -> Column:
-    """``array<struct<category, pos, name>>``; later repeated categories win."""
+def notable_groups() -> Column:
+    """Raw ``array<struct<category, order, names>>`` of the notable-places
+    paragraphs, before repeated categories are folded."""
+    if _cols():
+        return F.col("notable_groups")
     direct = F.coalesce(hit("notable.locations"), F.array().cast("array<string>"))
     n_direct = F.size(direct)
     base = F.filter(direct, lambda x, i: i < n_direct - 2)
@@ -215,8 +256,13 @@ def notable_entries() -> Column:
         t.isNotNull().alias("titled")))
     titled = F.transform(F.filter(per_p, lambda x: x["titled"]),
                          lambda x: F.struct(x["category"], x["order"], x["names"]))
-    groups = F.when(F.col("hits").getItem("notable.locations").isNotNull(),
-                    F.concat(F.array(*cats), titled)).otherwise(titled)
+    return F.when(F.col("hits").getItem("notable.locations").isNotNull(),
+                  F.concat(F.array(*cats), titled)).otherwise(titled)
+
+
+def notable_entries() -> Column:
+    """``array<struct<category, names>>``; later repeated categories win."""
+    groups = notable_groups()
     kept = F.filter(groups, lambda x, i: F.size(
         F.filter(groups, lambda y, j: (j > i) & (y["category"] == x["category"]))) == 0)
     cleaned = F.transform(kept, lambda g: F.struct(
@@ -226,6 +272,28 @@ def notable_entries() -> Column:
     return cleaned
 
 
+def nearest_zips() -> Column:
+    if _cols():
+        return F.col("nearest_zips")
+    return F.coalesce(hit("nearest_zips.text"), F.array().cast("array<string>"))
+
+
+def raw_columns() -> list[Column]:
+    """Every raw value the profile reads, as columns computed once per page."""
+    out = []
+    for f in ZIP_SINGLE:
+        out.append(first_hit(f.name).alias("r_" + f.name))
+    for f in ZIP_PAIRS:
+        out += [first_hit(f.name + ".local").alias("rl_" + f.name),
+                first_hit(f.name + ".state").alias("rs_" + f.name)]
+    for f in ZIP_LISTS:
+        out += [list_entries(f.name).alias("e_" + f.name),
+                list_parts(f.name)["misaligned"].alias("m_" + f.name)]
+    out += [header_links().alias("links"), notable_groups().alias("notable_groups"),
+            nearest_zips().alias("nearest_zips")]
+    return out
+
+
 # --- topic jobs -------------------------------------------------------------------
 
 def _topic(pages: DataFrame, names, cols: dict[str, Column], with_zip=True) -> DataFrame:
@@ -463,7 +531,7 @@ def profile_struct() -> Column:
         geo["state"].alias("state"),
         F.struct(geo["county"].alias("name"), geo["county_url"].alias("url")).alias("county"),
         nearest_locations().alias("nearest_locations"),
-        F.coalesce(hit("nearest_zips.text"), F.array().cast("array<string>")).alias("nearest_zips"),
+        nearest_zips().alias("nearest_zips"),
         value("cost_of_living").alias("cost_of_living"),
         F.struct(
             F.struct(value("population_2016").alias("y2016"), value("population_2010").alias("y2010"),
@@ -570,14 +638,13 @@ def _pair_errors(f) -> list[Column]:
 
 
 def _list_errors(f) -> list[Column]:
-    p = list_parts(f.name)
     ents = list_entries(f.name)
     checks = [("raw", f.fmt)]
     if f.shape == "TITLED":
         checks.append(("state_raw", f.fmt))
     if f.shape == "LI_DUAL":
         checks.append(("percent_raw", "percent"))
-    out = [_err(p["misaligned"], f.name, "misaligned")]
+    out = [_err(misaligned(f.name), f.name, "misaligned")]
     for col, fmt in checks:
         bad = F.filter(ents, lambda x: tx.parse(fmt, x[col]).isNull())
         out.append(_err(F.size(bad) > 0, f.name, "malformed", F.get(bad, 0)[col]))
@@ -594,8 +661,8 @@ def _header_errors() -> list[Column]:
                  F.get(bad_prox, 0)["small"])]
 
 
-def validation_errors() -> Column:
-    """``array<struct<field, reason, raw>>``: why a page cannot give a profile."""
+def error_candidates() -> Column:
+    """Every failing check of a page, possibly repeated per field and reason."""
     cands = []
     for f in ZIP_SINGLE:
         cands += _single_errors(f)
@@ -604,8 +671,12 @@ def validation_errors() -> Column:
     for f in ZIP_LISTS:
         cands += _list_errors(f)
     cands += _header_errors()
-    errs = F.array_compact(F.array(*cands))
-    # One row per field and reason; the first raw text is reported.
+    return F.array_compact(F.array(*cands))
+
+
+def finish_errors(errs: Column) -> Column:
+    """One error per field and reason (the first raw text is reported); a
+    page without a body has the single error ``html missing``."""
     errs = F.filter(errs, lambda x, i: F.size(F.filter(
         errs, lambda y, j: (j < i) & (y["field"] == x["field"]) & (y["reason"] == x["reason"]))) == 0)
     return F.when(~F.col("has_html"), F.array(F.struct(
@@ -613,12 +684,24 @@ def validation_errors() -> Column:
         F.lit(None).cast("string").alias("raw")))).otherwise(errs)
 
 
+def validation_errors() -> Column:
+    """``array<struct<field, reason, raw>>``: why a page cannot give a profile."""
+    return finish_errors(error_candidates())
+
+
 def profiled_pages(pages: DataFrame, only_usable: bool = True) -> DataFrame:
     """Parsed pages with ``errors`` and nested ``profile``; the input of
-    profile, reject and load jobs.  Narrow apart from the page-id de-dup."""
+    profile, reject and load jobs.  Narrow apart from the page-id de-dup.
+
+    Built in three projections (raw values, then checks and profile, then
+    folded errors) so that array functions refer to computed columns."""
+    meta = ["page_id", "url", "zip_code", "fetched_at", "archived_at", "http_status"]
     h = zip_hits(pages, None, only_usable=only_usable)
-    return h.select("page_id", "url", "zip_code", "fetched_at", "archived_at", "http_status",
-                    validation_errors().alias("errors"), profile_struct().alias("profile"))
+    raws = h.select(*meta, "has_html", *raw_columns())
+    with from_columns():
+        checked = raws.select(*meta, "has_html", error_candidates().alias("_errors"),
+                              profile_struct().alias("profile"))
+    return checked.select(*meta, finish_errors(F.col("_errors")).alias("errors"), "profile")
 
 
 def split_valid_pages(profiled: DataFrame) -> tuple[DataFrame, DataFrame]:
