@@ -98,7 +98,11 @@ def renter_parts() -> dict[str, Column]:
 
 
 def income_1999() -> Column:
-    return tx.parse_past_money(node("household-prices", "text", 2))
+    """Median household income in 1999, read from the first direct text node
+    of the section written as ``($40,100 in 1999)``; NULL when there is none."""
+    texts = F.coalesce(nodes("household-prices", "text"), F.array().cast("array<string>"))
+    return tx.parse_past_money(F.get(F.filter(
+        texts, lambda x: tx.parse_past_money(x).isNotNull()), 0))
 
 
 def _positioned(section: str, value_path: str, label_path: str, names, fmt: str) -> Column:
