@@ -188,13 +188,15 @@ def county_profile_load_columns(current: DataFrame) -> DataFrame:
 
 # --- storing profiles -----------------------------------------------------------------
 
-def write_profiles(profiles: DataFrame, out_dir: str, partition_by: str | None = "state"
+def write_profiles(profiles: DataFrame, out_dir: str, partition_by: str | None = None
                    ) -> tuple[str, str]:
     """Store nested profiles as Parquet and as JSON that keeps NULL fields.
 
     ``profiles`` has ``page_id``, ``zip_code`` and a ``profile`` struct; the
     profile's fields become top-level fields of both copies, with identical
-    names.  Returns the two folder paths.
+    names.  ``partition_by`` (for example ``"state"``) lays both copies out
+    in one folder per value; the column then lives in the folder names.
+    Returns the two folder paths.
     """
     flat = profiles.select("page_id", "zip_code", "profile.*")
     pq, js = os.path.join(out_dir, "parquet"), os.path.join(out_dir, "json")

@@ -34,3 +34,20 @@ def test_job_matches_sql(spark, request, which, name):
     got = spark_rows(df)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_dedup_frontier_matches_file_order(spark, odd):
+    import os
+
+    import pandas as pd
+
+    df = jobs.dedup_frontier(spark, odd)
+    rows = pd.read_parquet(os.path.join(odd, "postal_codes.parquet"))
+    urls = ["http://places.example/zips/" + str(z).strip(" \t\r\n\xa0") + ".html"
+            for z in rows.zip_code]
+    want = {}
+    for i, u in enumerate(urls):
+        first, n = want.get(u, (i, 0))
+        want[u] = (first, n + 1)
+    got = {r.url: (r.url_index, r.n_requests) for r in df.collect()}
+    assert got == want
