@@ -13,6 +13,8 @@ expressions; this module only finds raw text.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never hold children.
@@ -129,9 +131,78 @@ class _TreeBuilder(HTMLParser):
         self.n += 1
 
 
+# One pass over the page: comments, tags (with their attribute text),
+# declarations and processing instructions, and text.  Tag and attribute
+# names are lower-cased and character references in text and attribute
+# values are decoded, as the standard library's parser does; script and
+# style bodies are raw text up to their end tag.
+_TOKEN = re.compile(
+    r"<!--(.*?)(?:--!?>|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>"
+    r"|([^<]+|<)", re.S)
+_ATTR = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_RAW_TEXT = {"script", "style"}
+
+
+def _attrs(text):
+    out = []
+    for m in _ATTR.finditer(text):
+        name, value = m.group(1).lower(), m.group(2)
+        if value is not None:
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            value = unescape(value)
+        out.append((name, value))
+    return out
+
+
+def _tokenize(html: str, tb: "_TreeBuilder") -> None:
+    pos, n = 0, len(html)
+    while pos < n:
+        m = _TOKEN.match(html, pos)
+        pos = m.end()
+        text = m.group(5)
+        if text is not None:
+            tb.handle_data(unescape(text) if "&" in text else text)
+            continue
+        tag = m.group(3)
+        if tag is None:
+            if m.group(1) is not None:
+                tb.handle_comment(m.group(1))
+            continue
+        tag = tag.lower()
+        if m.group(2):
+            tb.handle_endtag(tag)
+            continue
+        attr_text = m.group(4)
+        closed = attr_text.rstrip().endswith("/")
+        attrs = _attrs(attr_text.rstrip().rstrip("/")) if attr_text.strip() else []
+        if closed:
+            tb.handle_startendtag(tag, attrs)
+            continue
+        tb.handle_starttag(tag, attrs)
+        if tag in _RAW_TEXT:
+            end = re.compile(r"</%s(?=[\t\n\r\f />])" % tag, re.I).search(html, pos)
+            stop = end.start() if end else n
+            if stop > pos:
+                tb.handle_data(html[pos:stop])
+            pos = stop
+
+
 def build_tree(html: str) -> _TreeBuilder:
     """Tokenize one page into a tree; never raises on malformed markup."""
     tb = _TreeBuilder()
+    try:
+        _tokenize(html, tb)
+    except Exception:
+        pass
+    return tb
+
+
+def build_tree_stdlib(html: str) -> _TreeBuilder:
+    """The same tree through ``html.parser`` (slower; kept for comparison)."""
+    tb = _TreeBuilder()
     try:
         tb.feed(html)
         tb.close()
