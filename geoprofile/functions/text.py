@@ -18,9 +18,17 @@ _INT = r"[0-9][0-9,]*"
 _DEC = r"[0-9][0-9,]*(?:\.[0-9]+)?"
 
 
+# Every character Python's str.strip() removes by default (Unicode white
+# space, no-break space included), derived from the rule rather than listed.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+
 def ustrip(c: Column) -> Column:
-    """Strip all Unicode white space at both ends (``trim`` keeps tabs/NBSP)."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    """Strip all Unicode white space at both ends, as ``str.strip()`` does.
+
+    ``trim`` alone keeps tabs and no-break spaces; ``btrim`` with the full
+    set does not need a regular expression."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def _extract(c: Column, pattern: str, group: int = 1) -> Column:

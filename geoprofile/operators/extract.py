@@ -78,3 +78,39 @@ def hit(key: str, hits: str = "hits") -> Column:
 def first_hit(key: str, hits: str = "hits") -> Column:
     """First match in document order, or NULL."""
     return F.get(F.col(hits).getItem(key), 0)
+
+
+# Largest number of repeated record ids that is broadcast to every task
+# (two longs each, about 16 bytes); above it the generic shuffle is used.
+MAX_BROADCAST_REPEATS = 2_000_000
+
+
+def distinct_records(pages: DataFrame, key: str = "page_id",
+                     max_broadcast: int = MAX_BROADCAST_REPEATS) -> DataFrame | None:
+    """One physical copy of every record stored more than once, chosen
+    without moving page bodies.
+
+    Copies of a record are identical, so which one survives does not matter;
+    each physical row is named by a hash of its file and row index, and the
+    copy with the smallest name is kept.  Finding the repeated ids reads
+    only the key and the file metadata (two longs per row through a hash
+    aggregate), and the repeated ids are then broadcast, after checking
+    their number, to filter the scan in place.  Returns None when the input
+    is not a file scan or too many ids repeat; callers then de-duplicate
+    after parsing instead.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        with_id = pages.select("*", F.xxhash64(F.col("_metadata.file_path"),
+                                               F.col("_metadata.row_index")).alias("_copy"))
+    except AnalysisException:
+        return None
+    copies = with_id.select(key, "_copy").groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_copy").alias("_keep"))
+    repeated = copies.where(F.col("_n") > 1).select(key, "_keep")
+    if repeated.count() > max_broadcast:
+        return None
+    marked = with_id.join(F.broadcast(repeated), key, "left")
+    keep = F.col("_keep").isNull() | (F.col("_keep") == F.col("_copy"))
+    return marked.where(keep).drop("_copy", "_keep")

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoprofile.functions import text as tx
-from geoprofile.operators.extract import extract_page_hits, hit
+from geoprofile.operators.extract import hit
 from geoprofile.plans.rules import (COUNTY_DWELLINGS, COUNTY_HOUSEHOLD_PAIRS, COUNTY_INDUSTRIES,
                                     COUNTY_RACES, COUNTY_WORKER_TYPES, county_rules)
-from geoprofile.plans.zips import flatten_scalars, select_pages
+from geoprofile.plans.zips import flatten_scalars, parse_distinct
 
 
 def county_name_col(url: Column) -> Column:
@@ -26,11 +26,8 @@ def county_name_col(url: Column) -> Column:
 def county_hits(pages: DataFrame, sections=None, only_usable: bool | str = True) -> DataFrame:
     """Parse each distinct archived county page once; adds ``county_name``,
     ``has_html`` and ``hits`` and drops the HTML."""
-    df = select_pages(pages, only_usable)
-    df = df.withColumn("has_html", tx.non_empty(F.col("html")))
-    parsed = extract_page_hits(df, county_rules(sections))
-    return (parsed.dropDuplicates(["page_id"])
-            .withColumn("county_name", county_name_col(F.col("url"))))
+    parsed = parse_distinct(pages, county_rules(sections), only_usable)
+    return parsed.withColumn("county_name", county_name_col(F.col("url")))
 
 
 # --- raw values by section and position ------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoprofile.functions import text as tx
-from geoprofile.operators.extract import extract_page_hits, first_hit, hit
+from geoprofile.operators.extract import distinct_records, extract_page_hits, first_hit, hit
 from geoprofile.plans.rules import ZIP_FIELDS, ZIP_LISTS, ZIP_PAIRS, ZIP_SINGLE, zip_rules
 
 PAGE_COLS = ["page_id", "url", "fetched_at", "archived_at", "http_status", "html"]
@@ -39,16 +39,24 @@ def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
     """Parse each distinct archived ZIP page once.
 
     Returns the page columns without ``html`` plus ``zip_code`` (from the
-    requested URL), ``has_html`` and ``hits``.  Repeated archive records are
-    removed after parsing, on the small parsed rows rather than the HTML:
-    repeats are rare, and moving parsed values is far cheaper than moving
-    page bodies through a shuffle.
+    requested URL), ``has_html`` and ``hits``.
     """
-    df = select_pages(pages, only_usable)
+    parsed = parse_distinct(pages, zip_rules(names, label_year), only_usable)
+    return parsed.withColumn("zip_code", tx.url_segment(F.col("url")))
+
+
+def parse_distinct(pages: DataFrame, rules, only_usable: bool | str = True) -> DataFrame:
+    """Parse every distinct archived record once with ``rules``.
+
+    Repeated records are dropped before parsing when the archive is a file
+    scan (see :func:`distinct_records`: no page body is shuffled); otherwise
+    they are dropped after parsing, on the parsed rows.
+    """
+    once = distinct_records(pages)
+    df = select_pages(pages if once is None else once, only_usable)
     df = df.withColumn("has_html", tx.non_empty(F.col("html")))
-    parsed = extract_page_hits(df, zip_rules(names, label_year))
-    return (parsed.dropDuplicates(["page_id"])
-            .withColumn("zip_code", tx.url_segment(F.col("url"))))
+    parsed = extract_page_hits(df, rules)
+    return parsed.dropDuplicates(["page_id"]) if once is None else parsed
 
 
 # --- where raw values come from -----------------------------------------------
