@@ -270,8 +270,6 @@ def neighbor_averages(spark, base):
 
 
 def zip_neighbor_components(spark, base):
-    from geoprofile.sources.storage import checkpoint_root
-    checkpoint_root(spark)
     return analysis.zip_neighbor_components(_t(spark, base, "zip_pages"))
 
 

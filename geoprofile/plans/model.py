@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoprofile.sources.storage import cut_lineage
+
 # Figures read from the current profile; every validated profile has them.
 FEATURES = {
     "cost_of_living": "profile.cost_of_living",
@@ -62,6 +64,9 @@ def crime_index_model(seeds: DataFrame, zip_current: DataFrame, crime_index: Dat
     rows = (seeds.select("zip_code", "state").join(feats, "zip_code")
             .join(crime_index.select("zip_code", "state", F.col("crime_index").alias("label")),
                   ["zip_code", "state"], "left"))
+    # Fitting makes several passes over the rows; the small feature table is
+    # checkpointed once so no pass re-reads and re-parses the archive.
+    rows = cut_lineage(rows)
     _, pred = fit_and_predict(rows, list(FEATURES), "label", reg_param=0.01)
     return pred.select("zip_code", "state", F.col("label").alias("crime_index"),
                        F.col("prediction").alias("predicted_index"),

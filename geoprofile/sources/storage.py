@@ -54,3 +54,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    ``checkpoint()`` alone evaluates the plan twice (once to count, once to
+    write the files); persisting first makes the second pass read the
+    cached blocks.  The cache is released once the files are written, and
+    the returned DataFrame reads the checkpoint, so a lost executor never
+    forces the original plan to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
