@@ -114,7 +114,7 @@ def archive_arrival_lag(zip_pages: DataFrame, county_pages: DataFrame) -> DataFr
                  (F.max("lag") / F.lit(3_600_000_000.0)).alias("max_lag_hours")))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) -------------------
+# --- expected results as SQL (DuckDB, tables as views under their names) ---------
 # Plain-SQL statements of what the jobs above return, used by the tests.
 
 def _segment_sql(url: str) -> str:

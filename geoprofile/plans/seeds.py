@@ -206,7 +206,7 @@ def crime_by_county(crime: DataFrame, postal: DataFrame) -> DataFrame:
         F.min("crime_index").alias("min_index"), F.max("crime_index").alias("max_index"))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) -------------------
+# --- expected results as SQL (DuckDB, tables as views under their names) ---------
 # Plain-SQL statements of what the jobs above return, used by the tests.
 # USTRIP removes Unicode white space at both ends, as the jobs do.
 

@@ -153,7 +153,7 @@ def list_entries(name: str) -> Column:
         return F.col("e_" + name)
     f = ZIP_FIELDS[name]
     p = list_parts(name)
-    driver = p["value"] if f.shape == "TITLED" else p["label"]
+    lead = p["value"] if f.shape == "TITLED" else p["label"]
 
     def entry(x, i):
         fields = [i.alias("pos"), F.get(p["label"], i).alias("label"),
@@ -165,7 +165,7 @@ def list_entries(name: str) -> Column:
             fields.append(F.get(p["percent"], i).alias("percent_raw"))
         return F.struct(*fields)
 
-    entries = F.transform(F.coalesce(driver, F.array().cast("array<string>")), entry)
+    entries = F.transform(F.coalesce(lead, F.array().cast("array<string>")), entry)
     return F.when(p["misaligned"], F.filter(entries, lambda x: F.lit(False))).otherwise(entries)
 
 

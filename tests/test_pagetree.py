@@ -105,7 +105,7 @@ COUNTY = """<section id="housing"><b>A:</b> 283,624<br/> <b>B:</b> 339,523<br/>
 <section id="household-prices"><div><table><tr><td>County:</td><td>2.60</td></tr><tr><td>State:</td>
 <td>2.50</td></tr></table></div><blockquote><div><b>Detached houses:</b><table><tr><td>County:</td>
 <td>$770,000</td></tr><tr><td>State:</td><td>$420,000</td></tr></table></div></blockquote>
-<b>With:</b> $880<br/> <b>Without:</b> $1,042<br/> <b>Source:</b> survey</section>
+<b>With:</b> $880<br/> <b>Without:</b> $1,042<br/> <b>Source:</b> census</section>
 <section id="housing"><b>ignored</b> 1</section>"""
 
 
