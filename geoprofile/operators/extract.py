@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from geoprofile.functions import pagetree
 from geoprofile.functions.pagetree import read_page
+from geoprofile.sources.storage import cut_lineage
 
 # The page reader travels with each task by value, so executors need only
 # PySpark and the standard library, not this package on their path.
@@ -108,7 +109,8 @@ def distinct_records(pages: DataFrame, key: str = "page_id",
         return None
     copies = with_id.select(key, "_copy").groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_copy").alias("_keep"))
-    repeated = copies.where(F.col("_n") > 1).select(key, "_keep")
+    # Checkpointed once: both the size check and the broadcast read it.
+    repeated = cut_lineage(copies.where(F.col("_n") > 1).select(key, "_keep"))
     if repeated.count() > max_broadcast:
         return None
     marked = with_id.join(F.broadcast(repeated), key, "left")
