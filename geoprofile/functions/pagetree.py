@@ -14,6 +14,7 @@ expressions; this module only finds raw text.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 from html.parser import HTMLParser
 
@@ -599,6 +600,28 @@ def _section(tb, section_id):
     return out
 
 
+@lru_cache(maxsize=64)
+def _label_filter(labels):
+    """A fast test for "contains at least one of the labels" (an Aho-Corasick
+    automaton when ``pyahocorasick`` is installed); the exact per-label test
+    runs only on texts that pass it."""
+    try:
+        import ahocorasick
+    except ImportError:
+        return re.compile("|".join(re.escape(lab) for lab in labels)).search
+    auto = ahocorasick.Automaton()
+    for lab in labels:
+        auto.add_word(lab, lab)
+    auto.make_automaton()
+
+    def contains_any(text):
+        for _ in auto.iter(text):
+            return True
+        return False
+
+    return contains_any
+
+
 def read_page(html, rules):
     """Apply extraction rules to one page.
 
@@ -610,12 +633,13 @@ def read_page(html, rules):
     if not html:
         return {}
     tb = build_tree(html)
-    labels = {r[2] for r in rules if r[1] not in ("HEADER", "SECTION")}
+    labels = tuple(sorted({r[2] for r in rules if r[1] not in ("HEADER", "SECTION")}))
     anchors = {lab: [] for lab in labels}
     if labels:
+        any_label = _label_filter(labels)
         for e in tb.elements:
             ft = _first_text(e)
-            if ft:
+            if ft and any_label(ft):
                 for lab in labels:
                     if lab in ft:
                         anchors[lab].append(e)
