@@ -14,7 +14,6 @@ expressions; this module only finds raw text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from html import unescape
 from html.parser import HTMLParser
 
@@ -600,11 +599,16 @@ def _section(tb, section_id):
     return out
 
 
-@lru_cache(maxsize=64)
-def _label_filter(labels):
+def anchor_labels(rules):
+    """The labels that anchors are searched for, in a fixed order."""
+    return tuple(sorted({r[2] for r in rules if r[1] not in ("HEADER", "SECTION")}))
+
+
+def label_filter(labels):
     """A fast test for "contains at least one of the labels" (an Aho-Corasick
     automaton when ``pyahocorasick`` is installed); the exact per-label test
-    runs only on texts that pass it."""
+    runs only on texts that pass it.  Build it once per task and pass it to
+    :func:`read_page`."""
     try:
         import ahocorasick
     except ImportError:
@@ -622,7 +626,7 @@ def _label_filter(labels):
     return contains_any
 
 
-def read_page(html, rules):
+def read_page(html, rules, any_label=None):
     """Apply extraction rules to one page.
 
     ``rules`` is a sequence of ``(rule_id, shape, label, params)`` tuples.
@@ -633,10 +637,10 @@ def read_page(html, rules):
     if not html:
         return {}
     tb = build_tree(html)
-    labels = tuple(sorted({r[2] for r in rules if r[1] not in ("HEADER", "SECTION")}))
+    labels = anchor_labels(rules)
     anchors = {lab: [] for lab in labels}
     if labels:
-        any_label = _label_filter(labels)
+        any_label = any_label or label_filter(labels)
         for e in tb.elements:
             ft = _first_text(e)
             if ft and any_label(ft):

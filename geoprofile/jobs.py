@@ -291,3 +291,13 @@ def crime_index_model(spark, base):
     crime = seeds.crime_values(_t(spark, base, "crime_rows"))
     return model.crime_index_model(seeds.postal_seed_load(postal), _zip_current(spark, base),
                                    crime)
+
+
+def county_population_check(spark, base):
+    return analysis.county_population_check(
+        _zip_current(spark, base), loads.current_county_profiles(_t(spark, base, "county_pages")))
+
+
+def reject_trends(spark, base):
+    pages = _t(spark, base, "zip_pages")
+    return analysis.reject_trends(zips.page_rejects(pages), pages)
