@@ -162,3 +162,32 @@ def test_arrival_lag_counts_every_page(spark, tiny, kind):
     lag = archive.archive_arrival_lag(zp, cp).where(F.col("kind") == kind)
     src = zp if kind == "zip" else cp
     assert lag.agg(F.sum("pages")).first()[0] == src.select("page_id").distinct().count()
+
+
+def test_county_population_check_matches_pandas(spark, sf001):
+    zip_cur = loads.current_zip_profiles(read_table(spark, sf001, "zip_pages")).cache()
+    county_cur = loads.current_county_profiles(read_table(spark, sf001, "county_pages")).cache()
+    got = {r.county_name: (r.n_zips, r.zip_population_2016)
+           for r in analysis.county_population_check(zip_cur, county_cur).collect()}
+    z = zip_cur.select("county", "state", "population_2016").toPandas().dropna(
+        subset=["county", "state"])
+    z["stem"] = (z.county + "_County-" + z.state).str.lower()
+    sums = z.groupby("stem").agg(n=("stem", "size"), p=("population_2016", "sum"))
+    for name, (n, p) in got.items():
+        key = name.lower()
+        if key in sums.index:
+            assert (n, p) == (sums.loc[key, "n"], sums.loc[key, "p"])
+        else:
+            assert (n, p) == (0, None)
+    assert set(got) == {r.county_name for r in county_cur.collect()}
+
+
+def test_reject_trends_count_each_rejected_page_once(spark, tiny):
+    pages = read_table(spark, tiny, "zip_pages")
+    rejects = zips.page_rejects(pages).cache()
+    trends = analysis.reject_trends(rejects, pages)
+    per_reason = {(r.field, r.reason): r.n for r in trends.groupBy("field", "reason")
+                  .agg(F.sum("pages").alias("n")).collect()}
+    exact = {(r.field, r.reason): r.n for r in rejects.groupBy("field", "reason")
+             .agg(F.countDistinct("page_id").alias("n")).collect()}
+    assert per_reason == exact

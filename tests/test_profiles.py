@@ -102,3 +102,14 @@ def test_write_profiles_round_trip(spark, tiny, tmp_path):
     assert spark_rows(from_json.select(*cols)) == spark_rows(from_parquet.select(*cols))
     assert from_json.where("null_fields > 0").count() >= 0
     assert os.path.isdir(js)
+
+
+def test_topic_job_shuffles_only_record_ids(spark, tiny):
+    """Page bodies are never hash-shuffled: repeated records are removed by
+    a broadcast join (of the checkpointed repeated ids) before the single
+    parse, and nothing after the parse needs a shuffle."""
+    df = zips.zip_population(read_table(spark, tiny, "zip_pages"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
