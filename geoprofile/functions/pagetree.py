@@ -157,37 +157,41 @@ def _attrs(text):
     return out
 
 
+_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in _RAW_TEXT}
+
+
 def _tokenize(html: str, tb: "_TreeBuilder") -> None:
+    match = _TOKEN.match
+    on_data, on_start, on_end = tb.handle_data, tb.handle_starttag, tb.handle_endtag
     pos, n = 0, len(html)
     while pos < n:
-        m = _TOKEN.match(html, pos)
+        m = match(html, pos)
         pos = m.end()
-        text = m.group(5)
-        if text is not None:
-            tb.handle_data(unescape(text) if "&" in text else text)
-            continue
-        tag = m.group(3)
-        if tag is None:
-            if m.group(1) is not None:
-                tb.handle_comment(m.group(1))
-            continue
-        tag = tag.lower()
-        if m.group(2):
-            tb.handle_endtag(tag)
-            continue
-        attr_text = m.group(4)
-        closed = attr_text.rstrip().endswith("/")
-        attrs = _attrs(attr_text.rstrip().rstrip("/")) if attr_text.strip() else []
-        if closed:
-            tb.handle_startendtag(tag, attrs)
-            continue
-        tb.handle_starttag(tag, attrs)
-        if tag in _RAW_TEXT:
-            end = re.compile(r"</%s(?=[\t\n\r\f />])" % tag, re.I).search(html, pos)
-            stop = end.start() if end else n
-            if stop > pos:
-                tb.handle_data(html[pos:stop])
-            pos = stop
+        group = m.lastindex
+        if group == 5:
+            text = m.group(5)
+            on_data(unescape(text) if "&" in text else text)
+        elif group == 4:
+            slash, tag, attr_text = m.group(2, 3, 4)
+            tag = tag.lower()
+            if slash:
+                on_end(tag)
+                continue
+            attr_text = attr_text.rstrip()
+            closed = attr_text.endswith("/")
+            attrs = _attrs(attr_text.rstrip("/")) if attr_text else []
+            if closed:
+                tb.handle_startendtag(tag, attrs)
+                continue
+            on_start(tag, attrs)
+            if tag in _RAW_TEXT:
+                found = _RAW_END[tag].search(html, pos)
+                stop = found.start() if found else n
+                if stop > pos:
+                    on_data(html[pos:stop])
+                pos = stop
+        elif group == 1:
+            tb.handle_comment(m.group(1))
 
 
 def build_tree(html: str) -> _TreeBuilder:

@@ -120,3 +120,30 @@ def test_county_sections_count_blank_text_nodes():
     assert h["sec.household-prices.blockquote/div#n"] == ["1"]
     assert h["sec.household-prices.blockquote/div[1]/tr[1]"] == ["$770,000"]
     assert h["sec.household-prices.text"][-5] == " $880"
+
+
+def test_tokenizer_matches_the_standard_library_parser(odd):
+    """The compiled-pattern tokenizer builds the same trees as html.parser on
+    every archived page of the small tables with odd rows."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from geoprofile.functions import pagetree
+
+    checked = 0
+    for table, rules in (("zip_pages", zip_rules()), ("county_pages", county_rules())):
+        pages = pq.read_table(os.path.join(odd, f"{table}.parquet"), columns=["html"])
+        for html in pages.column("html").to_pylist():
+            if not html:
+                continue
+            ours = read_page(html, rules)
+            original = pagetree.build_tree
+            pagetree.build_tree = pagetree.build_tree_stdlib
+            try:
+                theirs = read_page(html, rules)
+            finally:
+                pagetree.build_tree = original
+            assert ours == theirs
+            checked += 1
+    assert checked > 100
