@@ -301,3 +301,7 @@ def county_population_check(spark, base):
 def reject_trends(spark, base):
     pages = _t(spark, base, "zip_pages")
     return analysis.reject_trends(zips.page_rejects(pages), pages)
+
+
+def zip_profile_changes(spark, base):
+    return analysis.zip_profile_changes(_t(spark, base, "zip_pages"))

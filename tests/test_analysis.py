@@ -191,3 +191,21 @@ def test_reject_trends_count_each_rejected_page_once(spark, tiny):
     exact = {(r.field, r.reason): r.n for r in rejects.groupBy("field", "reason")
              .agg(F.countDistinct("page_id").alias("n")).collect()}
     assert per_reason == exact
+
+
+def test_profile_changes_match_pandas(spark, sf001):
+    pages = read_table(spark, sf001, "zip_pages")
+    got = {(r.zip_code, r.field, r.old_page_id, r.new_page_id)
+           for r in analysis.zip_profile_changes(pages).collect()}
+    flat = zips.zip_profiles(pages).toPandas().sort_values(["zip_code", "fetched_at", "page_id"])
+    fields = [c for c in flat.columns if c not in ("page_id", "zip_code", "fetched_at")]
+    want = set()
+    for z, g in flat.groupby("zip_code"):
+        if len(g) < 2:
+            continue
+        old, new = g.iloc[-2], g.iloc[-1]
+        for f in fields:
+            a, b = old[f], new[f]
+            if not ((pd.isna(a) and pd.isna(b)) or a == b):
+                want.add((z, f, int(old.page_id), int(new.page_id)))
+    assert got == want and len(want) > 0
