@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoprofile.functions import text as tx
-from geoprofile.plans.seeds import DEFAULT_BASE_URL, zip_frontier
+from geoprofile.plans.seeds import DEFAULT_BASE_URL, ustrip_sql, zip_frontier
 
 META_COLS = ["page_id", "url", "fetched_at", "archived_at", "http_status"]
 
@@ -158,12 +158,10 @@ SELECT zip_code, arg_max(page_id, (fetched_at, page_id)) AS page_id, count(*) AS
 FROM u GROUP BY zip_code
 """
 
-_FRONTIER_SQL = """
+_FRONTIER_SQL = f"""
 frontier AS (
   SELECT DISTINCT zip_code, 'http://places.example/zips/' || zip_code || '.html' AS url
-  FROM (SELECT regexp_replace(zip_code,
-    '^[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1C}-\\x{1F}]+|[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1C}-\\x{1F}]+$',
-    '', 'g') AS zip_code FROM postal_codes))"""
+  FROM (SELECT {ustrip_sql('zip_code')} AS zip_code FROM postal_codes))"""
 
 ATTACH_PAGES_SQL = f"""
 WITH {_FRONTIER_SQL},

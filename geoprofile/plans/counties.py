@@ -157,6 +157,7 @@ def _topic(pages: DataFrame, sections, cols: dict[str, Column]) -> DataFrame:
 
 
 def county_population(pages: DataFrame) -> DataFrame:
+    """2016 population with urban and rural shares, and 2000 population."""
     p = population_parts()
     return _topic(pages, ["population"], {"total_2016": p["total"], "urban_percent": p["urban"],
                                           "rural_percent": p["rural"],
@@ -164,6 +165,7 @@ def county_population(pages: DataFrame) -> DataFrame:
 
 
 def county_housing(pages: DataFrame) -> DataFrame:
+    """Owner and renter housing counts for 2010 and 2000."""
     r = renter_parts()
     return _topic(pages, ["housing"], {
         "mortgage_loan": single("housing_mortgage_loan"),
@@ -173,25 +175,31 @@ def county_housing(pages: DataFrame) -> DataFrame:
 
 
 def county_density(pages: DataFrame) -> DataFrame:
+    """Land area, water area and population density."""
     names = ["land_area_sq_mi", "water_area_sq_mi", "population_density"]
     return _topic(pages, ["population-density"], {n: single(n) for n in names})
 
 
 def county_cost_of_living(pages: DataFrame) -> DataFrame:
+    """Cost-of-living index."""
     return _topic(pages, ["cost-of-living"], {"cost_of_living": single("cost_of_living")})
 
 
 def county_median_age(pages: DataFrame) -> DataFrame:
+    """County and state median resident age."""
     return _topic(pages, ["median-age"], {"county_median_age": single("county_median_age"),
                                           "state_median_age": single("state_median_age")})
 
 
 def county_population_by_sex(pages: DataFrame) -> DataFrame:
+    """Male and female counts and percents."""
     names = ["males_num", "males_per", "females_num", "females_per"]
     return _topic(pages, ["population-by-sex"], {n: single(n) for n in names})
 
 
 def county_households(pages: DataFrame) -> DataFrame:
+    """Household size, income, rent and home value against the state, with
+    monthly owner costs and 1999 income."""
     cols = {}
     for name, _, _ in COUNTY_HOUSEHOLD_PAIRS:
         cols[name + "_county"] = single(name + "_county")
@@ -203,6 +211,7 @@ def county_households(pages: DataFrame) -> DataFrame:
 
 
 def county_races(pages: DataFrame) -> DataFrame:
+    """Eight race shares named by position, with the page's labels and a completeness flag."""
     h = county_hits(pages, ["races"])
     items = race_items()
     present = F.filter(items, lambda x: x["raw"].isNotNull())
@@ -212,6 +221,7 @@ def county_races(pages: DataFrame) -> DataFrame:
 
 
 def county_employment(pages: DataFrame) -> DataFrame:
+    """Shares of three industries and four worker types, with the page's labels."""
     h = county_hits(pages, ["employment-structure"])
     present = F.filter(employment_items(), lambda x: x["raw"].isNotNull())
     return (h.select("page_id", F.explode(present).alias("x"))
@@ -219,6 +229,7 @@ def county_employment(pages: DataFrame) -> DataFrame:
 
 
 def county_mean_prices(pages: DataFrame) -> DataFrame:
+    """County and state mean price for six dwelling types, named by position."""
     h = county_hits(pages, ["household-prices"])
     named = F.filter(dwelling_items(), lambda x: x["name"].isNotNull()
                      & (x["county_raw"].isNotNull() | x["state_raw"].isNotNull()))

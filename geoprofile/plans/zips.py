@@ -311,33 +311,39 @@ def _topic(pages: DataFrame, names, cols: dict[str, Column], with_zip=True) -> D
 
 
 def zip_geography(pages: DataFrame) -> DataFrame:
+    """State, county name and county URL from the page's header links."""
     return _topic(pages, ["header"], geography_cols())
 
 
 def zip_nearest_locations(pages: DataFrame) -> DataFrame:
+    """Nearby places in the page header with their proximity percent."""
     h = zip_hits(pages, ["header"])
     return (h.select("page_id", F.inline(nearest_locations()))
             .select("page_id", "pos", "name", "url", "proximity"))
 
 
 def zip_neighbors(pages: DataFrame) -> DataFrame:
+    """Ordered edges from each page's ZIP to the ZIP codes it lists as nearest."""
     h = zip_hits(pages, ["nearest_zips"])
     return h.select("page_id", "zip_code",
                     F.posexplode(hit("nearest_zips.text")).alias("pos", "neighbor"))
 
 
 def zip_cost_of_living(pages: DataFrame, label_year: dict | None = None) -> DataFrame:
+    """Cost-of-living index (the label year is a parameter)."""
     h = zip_hits(pages, ["cost_of_living"], label_year=label_year)
     return h.select("page_id", "zip_code", value("cost_of_living").alias("cost_of_living"))
 
 
 def zip_population(pages: DataFrame) -> DataFrame:
+    """Population counts in 2016, 2010 and 2000."""
     return _topic(pages, ["population_2016", "population_2010", "population_2000"], {
         "y2016": value("population_2016"), "y2010": value("population_2010"),
         "y2000": value("population_2000")})
 
 
 def zip_population_by_sex(pages: DataFrame) -> DataFrame:
+    """Male and female head counts."""
     return _topic(pages, ["males", "females"], {"males": value("males"), "females": value("females")})
 
 
@@ -347,19 +353,23 @@ MARITAL = ["never_married", "now_married", "separated", "widowed", "divorced"]
 
 
 def zip_education(pages: DataFrame) -> DataFrame:
+    """Education, unemployment and commute figures for residents aged 25 and over."""
     return _topic(pages, EDUCATION, {n: value(n) for n in EDUCATION})
 
 
 def zip_marital_status(pages: DataFrame) -> DataFrame:
+    """Marital-status shares for residents aged 15 and over."""
     return _topic(pages, MARITAL, {n: value(n) for n in MARITAL})
 
 
 def zip_density(pages: DataFrame) -> DataFrame:
+    """Land area, water area and population density."""
     names = ["land_area", "water_area", "population_density"]
     return _topic(pages, names, {n: value(n) for n in names})
 
 
 def zip_housing(pages: DataFrame) -> DataFrame:
+    """Houses, rented apartments and renter share, locally and statewide."""
     local, state = pair_value("renters")
     return _topic(pages, ["houses_condos", "renter_apts", "renters"], {
         "houses_condos": value("houses_condos"), "renter_apts": value("renter_apts"),
@@ -367,10 +377,12 @@ def zip_housing(pages: DataFrame) -> DataFrame:
 
 
 def zip_unemployment(pages: DataFrame) -> DataFrame:
+    """Unemployment percent."""
     return _topic(pages, ["unemployment"], {"unemployment": value("unemployment")})
 
 
 def zip_working_in_county(pages: DataFrame) -> DataFrame:
+    """Share of residents who live and work in the same county."""
     return _topic(pages, ["residents_working_in_county"],
                   {"residents_working_in_county": value("residents_working_in_county")})
 
@@ -387,6 +399,7 @@ def _property_tax_cols() -> dict[str, Column]:
 
 
 def zip_property_taxes(pages: DataFrame) -> DataFrame:
+    """Real-estate tax rates and amounts, local, state and by mortgage status."""
     return _topic(pages, ["property_taxes", "housing_w_mort", "housing_wo_mort"],
                   _property_tax_cols())
 
@@ -410,6 +423,7 @@ def _income_tax_struct(name: str) -> Column:
 
 
 def zip_income_taxes(pages: DataFrame) -> DataFrame:
+    """Eleven tax-return measures, local and state, with signs where they can be negative."""
     h = zip_hits(pages, INCOME_TAX)
     rows = F.array(*[_income_tax_struct(n) for n in INCOME_TAX])
     return (h.select("page_id", F.inline(F.filter(rows, lambda x: x["present"])))
@@ -426,6 +440,7 @@ HOUSEHOLD_SINGLE = ["food_stamps_received", "food_stamps_not_received", "had_bir
 
 
 def zip_households(pages: DataFrame) -> DataFrame:
+    """Household comparisons (local and state) and single household figures, long form."""
     h = zip_hits(pages, HOUSEHOLD_PAIRS + HOUSEHOLD_SINGLE)
     rows = []
     for n in HOUSEHOLD_PAIRS:
@@ -450,38 +465,47 @@ def _list_topic(pages: DataFrame, name: str, key_col: str, cols) -> DataFrame:
 
 
 def zip_mean_prices(pages: DataFrame) -> DataFrame:
+    """Local and state mean price per dwelling type."""
     return _list_topic(pages, "mean_price", "dwelling", [("value", "zip"), ("state", "state")])
 
 
 def zip_races(pages: DataFrame) -> DataFrame:
+    """Head count per race."""
     return _list_topic(pages, "races", "race", [("value", "count")])
 
 
 def zip_income_distribution(pages: DataFrame) -> DataFrame:
+    """Households per income bracket."""
     return _list_topic(pages, "income", "bracket", [("value", "households")])
 
 
 def zip_transportation(pages: DataFrame) -> DataFrame:
+    """Commuters per means of transport, count and percent."""
     return _list_topic(pages, "transportation", "means", [("value", "number"), ("percent", "percent")])
 
 
 def zip_travel_time(pages: DataFrame) -> DataFrame:
+    """Commuters per commute-time bracket."""
     return _list_topic(pages, "travel_time", "bracket", [("value", "commuters")])
 
 
 def zip_occupation_earnings(pages: DataFrame) -> DataFrame:
+    """Median earnings per occupation."""
     return _list_topic(pages, "occupation", "occupation", [("value", "earnings")])
 
 
 def zip_accidents(pages: DataFrame) -> DataFrame:
+    """Fatal-accident statistics."""
     return _list_topic(pages, "accidents", "statistic", [("value", "count")])
 
 
 def zip_heating_fuel(pages: DataFrame) -> DataFrame:
+    """Share of houses per heating fuel."""
     return _list_topic(pages, "heating_fuel", "fuel", [("value", "percent")])
 
 
 def zip_notable_locations(pages: DataFrame) -> DataFrame:
+    """Notable places by category, in page order."""
     h = zip_hits(pages, ["notable"])
     return (h.select("page_id", F.explode(notable_entries()).alias("g"))
             .select("page_id", F.col("g.category").alias("category"),
@@ -493,6 +517,7 @@ SCHOOL_LEVELS = [("elementary_middle_school", "school_elementary_middle"),
 
 
 def zip_school_enrollment(pages: DataFrame) -> DataFrame:
+    """Private-school enrolment at three levels: count and local and state percent."""
     names = [p + s for _, p in SCHOOL_LEVELS for s in ("_number", "_pct")]
     h = zip_hits(pages, names)
     rows = []
