@@ -209,3 +209,27 @@ def test_profile_changes_match_pandas(spark, sf001):
             if not ((pd.isna(a) and pd.isna(b)) or a == b):
                 want.add((z, f, int(old.page_id), int(new.page_id)))
     assert got == want and len(want) > 0
+
+
+def test_feature_rows_keep_every_seed(spark, sf001, tmp_path):
+    postal = read_table(spark, sf001, "postal_codes")
+    zip_res = loads.load_zip_profiles(postal, read_table(spark, sf001, "zip_pages"),
+                                      str(tmp_path / "z"))
+    county_res = loads.load_county_profiles(read_table(spark, sf001, "county_lines"),
+                                            read_table(spark, sf001, "county_pages"),
+                                            str(tmp_path / "c"))
+    seeds_df = seeds.postal_seed_load(postal)
+    rows = analysis.zip_feature_rows(seeds_df, zip_res["current"],
+                                     read_table(spark, sf001, "crime_rows"),
+                                     county_res["current"]).toPandas()
+    assert len(rows) == seeds_df.count() == rows.zip_code.nunique()
+    crime = {(r.zip_code, r.state): r.crime_index
+             for r in seeds.crime_values(read_table(spark, sf001, "crime_rows")).collect()}
+    for r in rows.itertuples():
+        want = crime.get((r.zip_code, r.state))
+        assert (pd.isna(r.crime_index) and want is None) or r.crime_index == want
+    current = {r.zip_code: r.population_2016 for r in zip_res["current"].collect()}
+    for r in rows.itertuples():
+        assert (r.zip_code not in current and pd.isna(r.population_2016)) or \
+            r.population_2016 == current[r.zip_code]
+    assert rows.county_cost_of_living.notna().sum() > 0
