@@ -113,3 +113,11 @@ def test_topic_job_shuffles_only_record_ids(spark, tiny):
     assert plan.count("MapInArrow") == 1
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_profile_jobs_have_no_shuffle_after_the_parse(spark, tiny):
+    for df in (zips.zip_profiles(read_table(spark, tiny, "zip_pages")),
+               counties.county_profiles(read_table(spark, tiny, "county_pages"))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1
+        assert "Exchange hashpartitioning" not in plan
