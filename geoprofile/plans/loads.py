@@ -10,9 +10,10 @@ yields the same table.
 The current table is a folder of numbered versions (``v000001``, ...); a
 merge reads the newest finished version and writes the next one, so a
 failed or interrupted load never leaves a half-written table behind.
-Parsed pages are written once to a staging table in the run folder before
-the two outputs are derived, which cuts the lineage (an executor lost later
-does not force a re-parse) and avoids parsing each page twice.
+Parsed pages are written once, split into accepted and rejected partitions;
+the profile store, the quarantine and the merge all read that table, which
+cuts the lineage (an executor lost later does not force a re-parse) and
+writes the parsed archive a single time.
 """
 
 from __future__ import annotations
@@ -79,10 +80,24 @@ def merge_current(new_rows: DataFrame, table_dir: str, key: str,
     return spark.read.parquet(path)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a shared staging table and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def store_profiled(profiled: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed and validated pages once, split into partitions
+    ``status=accepted`` and ``status=rejected``, and return (accepted
+    pages, one row per rejected page, field and reason).
+
+    The accepted partition is the store of full nested profiles; the rejects
+    are read back from the other partition, so the parsed archive is written
+    a single time and later steps read the written table, not the pages.
+    """
+    accepted = (F.size("errors") == 0) & (F.col("http_status") == 200)
+    status = F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
+    profiled.withColumn("status", status).write.mode("overwrite") \
+        .partitionBy("status").parquet(path)
+    stored = profiled.sparkSession.read.parquet(path)
+    good = stored.where(F.col("status") == "accepted").drop("status")
+    rejected = (stored.where((F.col("status") == "rejected") & (F.size("errors") > 0))
+                .select("page_id", "url", F.inline("errors")))
+    return good, rejected
 
 
 # --- ZIP profiles -----------------------------------------------------------------
@@ -112,19 +127,16 @@ def load_zip_profiles(postal: DataFrame, pages: DataFrame, out_dir: str,
                       run_id: str = "load") -> dict[str, DataFrame]:
     """Validate, quarantine, store and merge one batch of ZIP pages.
 
-    ``out_dir`` holds ``profiles/`` (full nested profiles of every passing
-    page), ``quarantine/`` (url, field, reason, raw of every rejected page),
+    ``out_dir`` holds ``profiles/`` (every parsed page with its errors and
+    nested profile, in partitions ``status=accepted`` and ``status=rejected``),
+    ``quarantine/`` (url, field, reason, raw of every rejected page),
     ``current/`` (versioned, one row per seeded ZIP) and ``missing/`` (seeds
     without a passing page).  Returns the tables as DataFrames.
     """
     spark = pages.sparkSession
-    profiled = stage(zips.profiled_pages(pages, only_usable=False),
-                     os.path.join(out_dir, "staging", run_id))
-    good, rejected = zips.split_valid_pages(profiled)
-    good = good.where(F.col("http_status") == 200)
+    good, rejected = store_profiled(zips.profiled_pages(pages, only_usable=False),
+                                    os.path.join(out_dir, "profiles", run_id))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
-    good.select("page_id", "url", "zip_code", "fetched_at", "profile").write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "profiles", run_id))
     seeds = seed_zips(postal)
     candidates = zip_profile_rows(good).join(seeds, "zip_code", "left_semi")
     current = merge_current(candidates, os.path.join(out_dir, "current"), "zip_code")
@@ -164,13 +176,9 @@ def load_county_profiles(lines: DataFrame, county_pages: DataFrame, out_dir: str
     """County lists plus county archive into the current county table
     (same layout and guarantees as :func:`load_zip_profiles`)."""
     spark = county_pages.sparkSession
-    profiled = stage(counties.profiled_pages(county_pages, only_usable=False),
-                     os.path.join(out_dir, "staging", run_id))
-    good, rejected = counties.split_valid_pages(profiled)
-    good = good.where(F.col("http_status") == 200)
+    good, rejected = store_profiled(counties.profiled_pages(county_pages, only_usable=False),
+                                    os.path.join(out_dir, "profiles", run_id))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
-    good.select("page_id", "url", "county_name", "fetched_at", "profile").write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "profiles", run_id))
     listed = county_seed_load(lines).select(F.col("stem").alias("county_name"))
     candidates = county_profile_rows(good).join(listed, "county_name", "left_semi")
     current = merge_current(candidates, os.path.join(out_dir, "current"), "county_name")
