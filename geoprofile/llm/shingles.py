@@ -16,8 +16,10 @@ WORDS_PER_SHINGLE = 5
 #: Texts are hashed in pieces of about this many bytes, which bounds the working arrays.
 PIECE_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that stand between words: ASCII white space, or everything in ASCII but letters and digits.
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SHIFT = np.uint64(32)
@@ -59,9 +61,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _SHIFT)
 
 
-def _piece_words(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _piece_words(data: np.ndarray, breaks: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word in data; a word also ends where a new text begins."""
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[breaks] = True
@@ -81,18 +83,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(raw, np.uint8) if raw else np.zeros(0, np.uint8), offsets
 
 
-def _cut(data: np.ndarray, start: int, stop: int) -> int:
+def _cut(data: np.ndarray, start: int, stop: int, between: np.ndarray) -> int:
     """A place near start + PIECE_BYTES where no word is torn."""
     at = start + PIECE_BYTES
     while at < stop:
-        spaces = np.flatnonzero(_SPACE[data[at : at + PIECE_BYTES]])
+        spaces = np.flatnonzero(between[data[at : at + PIECE_BYTES]])
         if len(spaces):
             return at + int(spaces[0])
         at += PIECE_BYTES
     return stop
 
 
-def words_by_text(column: pa.Array) -> Iterator[np.ndarray]:
+def words_by_text(column: pa.Array, between: np.ndarray = SPACES) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order."""
     data, offsets = text_bytes(column)
     row, rows = 0, len(column)
@@ -103,27 +105,31 @@ def words_by_text(column: pa.Array) -> Iterator[np.ndarray]:
         if upto == row + 1 and stop - start > PIECE_BYTES:
             parts = []
             while start < stop:
-                cut = _cut(data, start, stop)
-                parts.append(_piece_words(data[start:cut], np.zeros(0, np.int64))[0])
+                cut = _cut(data, start, stop, between)
+                parts.append(_piece_words(data[start:cut], np.zeros(0, np.int64), between)[0])
                 start = cut
             yield np.concatenate(parts)
         else:
             bounds = offsets[row : upto + 1] - start
-            words, starts = _piece_words(data[start:stop], bounds)
+            words, starts = _piece_words(data[start:stop], bounds, between)
             yield from np.split(words, np.searchsorted(starts, bounds[1:-1]))
         row = upto
 
 
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the `size` words from each position on; none in a shorter text."""
+    out = np.full(max(0, len(words) - size + 1), size, np.uint64)
+    for k in range(size):
+        out = (out ^ words[k : k + len(out)]) * _MIX
+        out ^= out >> _SHIFT
+    return out
+
+
 def shingle_set(words: np.ndarray, size: int = WORDS_PER_SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of all runs of `size` words; a shorter text is one shingle."""
     if not len(words):
         return words
-    size = min(size, len(words))
-    runs = len(words) - size + 1
-    out = np.full(runs, size, np.uint64)
-    for k in range(size):
-        out = (out ^ words[k : k + runs]) * _MIX
-        out ^= out >> _SHIFT
+    out = word_runs(words, min(size, len(words)))
     out.sort()
     return out[np.concatenate(([True], out[1:] != out[:-1]))]
 
