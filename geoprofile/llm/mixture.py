@@ -57,51 +57,82 @@ def _digit(level: int) -> Column:
     return shifted.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """How many words of each document the mix takes, one row per row of docs.
+def _place(id_col: str) -> Column:
+    return F.xxhash64(F.lit("mixture"), F.col(id_col))
+
+
+def _same_source(left: str, right: str) -> Column:
+    return F.col(left).eqNullSafe(F.col(right))
+
 
-    Returns id_col, source_col, size (words), source_size, target (of the source)
-    and taken: a multiple of size, for the whole copies that fit into the target
-    and one more for documents up to the threshold. Null and empty texts have
-    size 0; null is a source of its own. Rows that share an id share their place,
-    so they are taken or left together.
+def source_cuts(sizes: DataFrame) -> DataFrame:
+    """Per source its size, target, whole copies of all documents, and the place up to which one more is due.
+
+    sizes has source, size and place.
     """
-    sizes = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        word_count(F.col(text_col).cast("string")).alias("size"),
-        F.xxhash64(F.lit("mixture"), F.col(id_col)).alias("place")), "mixture")
     targets = stored(source_targets(sizes), "mixture")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
-    bounds = targets.select(
-        "source", "source_size", "target", whole.alias("copies"),
+    cuts = targets.select(
+        F.col("source").alias("of"), "source_size", "target", whole.alias("copies"),
         F.greatest(F.col("target") - whole * F.col("source_size"), F.lit(0.0)).alias("budget"),
         F.lit(0).cast("long").alias("cut"))
-    same_source = lambda right: F.col("d.source").eqNullSafe(F.col(f"{right}.source"))
     for level in range(LEVELS):
         # Documents below the cut so far are within the budget; those in the bucket at the cut are open.
         prefix = F.shiftrightunsigned("place", 64 - BUCKET_BITS * level) if level else F.lit(0).cast("long")
-        histogram = (sizes.alias("d").join(bounds.alias("b"), same_source("b") & (prefix == F.col("cut")))
-                     .groupBy("d.source", _digit(level).alias("bucket")).agg(F.sum("size").alias("words")))
-        upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
-        inside = (histogram.withColumn("upto", upto).alias("d")
-                  .join(bounds.select("source", "budget").alias("b"), same_source("b"))
-                  .groupBy("d.source").agg(
-                      F.max(F.when(F.col("upto") <= F.col("budget"), F.col("upto"))).alias("words"),
-                      F.min(F.when(F.col("upto") > F.col("budget"), F.col("bucket"))).alias("bucket")))
-        bounds = stored(
-            bounds.alias("d").join(inside.alias("i"), same_source("i"), "left").select(
-                "d.source", "source_size", "target", "copies",
+        histogram = (sizes.join(cuts, _same_source("source", "of") & (prefix == F.col("cut")))
+                     .groupBy("of", _digit(level).alias("bucket"))
+                     .agg(F.sum("size").alias("words"), F.first("budget").alias("budget")))
+        upto = F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))
+        within = F.col("upto") <= F.col("budget")
+        inside = (histogram.withColumn("upto", upto).groupBy(F.col("of").alias("source"))
+                  .agg(F.max(F.when(within, F.col("upto"))).alias("words"),
+                       F.min(F.when(~within, F.col("bucket"))).alias("bucket")))
+        last = F.lit((1 << BUCKET_BITS) - 1)
+        cuts = stored(
+            cuts.join(inside, _same_source("source", "of"), "left").select(
+                "of", "source_size", "target", "copies",
                 (F.col("budget") - F.coalesce("words", F.lit(0))).alias("budget"),
-                (F.shiftleft("cut", BUCKET_BITS)
-                 + F.coalesce("bucket", F.lit((1 << BUCKET_BITS) - 1))).alias("cut")), "mixture")
-    below = F.shiftrightunsigned("place", 64 - BUCKET_BITS * LEVELS) < F.col("cut")
-    copies = F.col("copies") + F.when(below, 1).otherwise(0)
-    return (sizes.alias("d").join(bounds.alias("b"), same_source("b"))
-            .select(F.col("id").alias(id_col), F.col("d.source").alias(source_col), "size", "source_size",
-                    "target", (F.col("size") * copies).cast("long").alias("taken")))
+                (F.shiftleft("cut", BUCKET_BITS) + F.coalesce("bucket", last)).alias("cut")), "mixture")
+    return cuts
+
+
+def _copies(place: Column, cuts: str = "") -> Column:
+    below = F.shiftrightunsigned(place, 64 - BUCKET_BITS * LEVELS) < F.col(f"{cuts}cut")
+    return (F.col(f"{cuts}copies") + F.when(below, 1).otherwise(0)).cast("int")
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return stored(docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+        word_count(F.col(text_col).cast("string")).alias("size"), _place(id_col).alias("place")), "mixture")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
+    """How many words of each document the mix takes, one row per row of docs.
+
+    Returns id_col, size (words), source_size, target (of the source) and taken:
+    a multiple of size, for the whole copies that fit into the target and one more
+    for documents up to the cut. Null and empty texts have size 0; null is a
+    source of its own. Rows that share an id share their place, so they are taken
+    or left together.
+    """
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    return sizes.join(source_cuts(sizes), _same_source("source", "of")).select(
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        (F.col("size") * _copies(F.col("place"))).cast("long").alias("taken"))
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source") -> DataFrame:
+    """The documents of the mix with all their columns, each as often as mix_sources takes it."""
+    cuts = source_cuts(_sizes(docs, id_col, text_col, source_col)).select(
+        F.struct("of", "copies", "cut").alias("_cut"))
+    repeated = F.explode(F.array_repeat(F.lit(0), _copies(_place(id_col), "_cut.")))
+    return (docs.join(cuts, F.col(source_col).cast("string").eqNullSafe(F.col("_cut.of")))
+            .select(*(F.col(f"`{c}`") for c in docs.columns), repeated.alias("_copy")).drop("_copy"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the documents table."""
-    return mix_sources(table(spark, folder, "documents")).drop("source")
+    return mix_sources(table(spark, folder, "documents"))
