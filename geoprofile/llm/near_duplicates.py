@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoprofile.llm.groups import linked_groups
 from geoprofile.llm.shingles import jaccard_at_least, shingle_set, words_by_text
 from geoprofile.llm.staging import stored, table
-from geoprofile.plans.analysis import connected_components
 
 PERCENT = 75
 TREES = 24
@@ -179,10 +179,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs.join(candidates.select(F.col("id").alias("src"), F.col("text").alias("src_text")), "src")
         .join(candidates.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst")
         .mapInArrow(_confirmed, "src long, dst long").distinct(), "near_duplicates")
-    linked = links.select(F.col("src").alias("v")).union(links.select("dst")).distinct()
-    groups = connected_components(linked, links).withColumnRenamed("v", "id")
-    of_set = (sets.select("set_key", "id").join(groups, "id", "left")
-              .select("set_key", F.coalesce("component", "id").alias("component")))
+    of_set = (sets.select("set_key", "id").join(linked_groups(links), "id", "left")
+              .select("set_key", F.coalesce("component_id", "id").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (profiles.select("id", "n_shingles", "set_key").join(of_set, "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
