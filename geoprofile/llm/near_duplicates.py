@@ -174,10 +174,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = stored(forest.mapInArrow(_neighbours, "src long, dst long").where("src < dst").distinct(),
                    "near_duplicates")
     ends = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
-    candidates = stored(texts.join(ends, "id", "left_semi"), "near_duplicates")
+    # Merge joins, whatever the size: a broadcast of pairs would grow with the corpus.
+    candidates = stored(texts.join(ends.hint("merge"), "id", "left_semi"), "near_duplicates")
+    of = lambda end: candidates.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")).hint("merge")
     links = stored(
-        pairs.join(candidates.select(F.col("id").alias("src"), F.col("text").alias("src_text")), "src")
-        .join(candidates.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst")
+        pairs.join(of("src"), "src").join(of("dst"), "dst")
         .mapInArrow(_confirmed, "src long, dst long").distinct(), "near_duplicates")
     of_set = (sets.select("set_key", "id").join(linked_groups(links), "id", "left")
               .select("set_key", F.coalesce("component_id", "id").alias("component")))
