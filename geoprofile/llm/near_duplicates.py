@@ -139,6 +139,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures agree in at least half of the places.
+
+    Sets that are similar enough agree in three quarters on average; that few
+    agreements would be five standard deviations off.
+    """
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u2").reshape(-1, HASHES)
+                for c in ("src_signature", "dst_signature"))
+        yield batch.select(["src", "dst"]).filter(pa.array(2 * (a == b).sum(axis=1) >= HASHES))
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough."""
     for batch in batches:
@@ -171,8 +183,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     forest = (sets.select("id", "n_shingles", "signature")
               .mapInArrow(_labels, "label binary, id long, n_shingles long")
               .repartitionByRange("label").sortWithinPartitions("label", "id"))
-    pairs = stored(forest.mapInArrow(_neighbours, "src long, dst long").where("src < dst").distinct(),
-                   "near_duplicates")
+    near = forest.mapInArrow(_neighbours, "src long, dst long").where("src < dst").distinct()
+    signed = lambda end: sets.select(F.col("id").alias(end), F.col("signature").alias(f"{end}_signature"))
+    pairs = stored(near.join(signed("src"), "src").join(signed("dst"), "dst")
+                   .mapInArrow(_promising, "src long, dst long").distinct(), "near_duplicates")
     ends = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
     # Merge joins, whatever the size: a broadcast of pairs would grow with the corpus.
     candidates = stored(texts.join(ends.hint("merge"), "id", "left_semi"), "near_duplicates")
