@@ -1,7 +1,6 @@
 """Per-page HTML reading: the only Python step of the extraction.
 
-A page is tokenized once with the standard library's ``html.parser`` into a
-small tree that keeps what the extraction rules depend on: every text node
+A page is tokenized once, in time linear in its length, into a small tree that keeps what the extraction rules depend on: every text node
 (blank ones included), comments as separate nodes, no inserted ``tbody``,
 void ``br``/``img`` elements, and forgiving recovery from unclosed tags.
 
@@ -15,7 +14,6 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
 
 # Elements that never hold children.
 VOID = frozenset(
@@ -73,9 +71,8 @@ class Element:
         return self.attrs.get("class") or ""
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None, 0, 0)
         self.stack = [self.root]
         self.n = 1
@@ -136,11 +133,16 @@ class _TreeBuilder(HTMLParser):
 # names are lower-cased and character references in text and attribute
 # values are decoded, as the standard library's parser does; script and
 # style bodies are raw text up to their end tag.
-_TOKEN = re.compile(
-    r"<!--(.*?)(?:--!?>|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
-    r"|([^<]+|<)", re.S)
+#
+# A tag that never ends (a page cut off inside it) is no text: the page ends
+# before it.  Quotes may hide a ``>``.  Where they don't pair up, the first tag
+# without an end shows it, and quotes count for nothing from there on, so no
+# part of a page is searched for the same end twice.
+_TAG = r"<(/?)([a-zA-Z][^\t\n\r\f />\x00]*+)(%s)>"
+_REST = r"|<[!?][^>]*+>|((?:[^<]++|<(?![a-zA-Z!?]|/[a-zA-Z]))++)"
+_TOKEN, _TOKEN_NO_QUOTES = (
+    re.compile(r"<!--(.*?)(?:--!?>|\Z)|" + _TAG % attributes + _REST, re.S)
+    for attributes in (r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+", r"[^>]*+"))
 _ATTR = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _RAW_TEXT = {"script", "style"}
 
@@ -166,6 +168,11 @@ def _tokenize(html: str, tb: "_TreeBuilder") -> None:
     pos, n = 0, len(html)
     while pos < n:
         m = match(html, pos)
+        if m is None:
+            if match == _TOKEN_NO_QUOTES.match:
+                return
+            match = _TOKEN_NO_QUOTES.match
+            continue
         pos = m.end()
         group = m.lastindex
         if group == 5:
@@ -195,23 +202,9 @@ def _tokenize(html: str, tb: "_TreeBuilder") -> None:
 
 
 def build_tree(html: str) -> _TreeBuilder:
-    """Tokenize one page into a tree; never raises on malformed markup."""
-    tb = _TreeBuilder()
-    try:
-        _tokenize(html, tb)
-    except Exception:
-        pass
-    return tb
-
-
-def build_tree_stdlib(html: str) -> _TreeBuilder:
-    """The same tree through ``html.parser`` (slower; kept for comparison)."""
+    """The tree of one page, however broken its markup."""
     tb = _TreeBuilder()
-    try:
-        tb.feed(html)
-        tb.close()
-    except Exception:
-        pass
+    _tokenize(html, tb)
     return tb
 
 

@@ -60,7 +60,7 @@ def parse_number(c: Column) -> Column:
 
 def parse_percent(c: Column) -> Column:
     """``7.5%`` or ``: 7.5%`` -> 7.5."""
-    return _extract(ustrip(c), rf"^(?::{_WS}*)?(-?(?:{_NUM})){_WS}*%?$").try_cast("double")
+    return _extract(ustrip(c), rf"^(?::{_WS}*)?(-?(?:{_NUM})){_WS}*%$").try_cast("double")
 
 
 def parse_money(c: Column) -> Column:
@@ -71,7 +71,7 @@ def parse_money(c: Column) -> Column:
 def parse_unit(c: Column) -> Column:
     """Number before ``sq``, ``people``, ``years`` or ``minutes``."""
     return _to_double(
-        _extract(ustrip(c), rf"^({_DEC})(?:{_WS}*(?:sq|people|years|minutes).*)?$"))
+        _extract(ustrip(c), rf"^({_DEC}){_WS}*(?:sq|people|years|minutes).*$"))
 
 
 def parse_paren_percent(c: Column) -> Column:

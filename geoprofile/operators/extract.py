@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from geoprofile.functions import pagetree
 from geoprofile.functions.pagetree import anchor_labels, label_filter, read_page
-from geoprofile.sources.storage import cut_lineage
 
 # The page reader travels with each task by value, so executors need only
 # PySpark and the standard library, not this package on their path.
@@ -46,27 +45,25 @@ def _parse_batches(rules, html_col):
     return run
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy step over the cluster when the input has fewer splits
-    than task slots (one large file); a large archive already has enough
-    splits and is left as read, without a shuffle."""
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+#: Session setting: number of partitions over which pages are dealt before parsing.
+PARSE_PARTITIONS = "spark.geoprofile.parsePartitions"
 
 
-def extract_page_hits(pages: DataFrame, rules, html_col: str = "html",
-                      min_partitions: int | None = None) -> DataFrame:
+def extract_page_hits(pages: DataFrame, rules, html_col: str = "html") -> DataFrame:
     """Add ``hits: map<string, array<string>>`` and drop the HTML column.
 
     ``rules`` are ``(rule_id, shape, label, params)`` tuples.  Select the
     columns you need before calling: filters and pruning do not pass below
     the Python step.
+
+    Pages are parsed in the splits they are read in.  An archive kept as one
+    small file has only one; setting ``spark.geoprofile.parsePartitions`` deals
+    its pages, with their bodies, over that many tasks.
     """
     rules = [tuple(r) for r in rules]
-    pages = spread(pages, min_partitions)
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if partitions:
+        pages = pages.repartition(int(partitions))
     out_schema = T.StructType([f for f in pages.schema.fields if f.name != html_col]
                               + [T.StructField("hits", HITS_TYPE)])
     return pages.mapInArrow(_parse_batches(rules, html_col), out_schema)
@@ -80,40 +77,3 @@ def hit(key: str, hits: str = "hits") -> Column:
 def first_hit(key: str, hits: str = "hits") -> Column:
     """First match in document order, or NULL."""
     return F.get(F.col(hits).getItem(key), 0)
-
-
-# Largest number of repeated record ids that is broadcast to every task
-# (two longs each, about 16 bytes); above it the generic shuffle is used.
-MAX_BROADCAST_REPEATS = 2_000_000
-
-
-def distinct_records(pages: DataFrame, key: str = "page_id",
-                     max_broadcast: int = MAX_BROADCAST_REPEATS) -> DataFrame | None:
-    """One physical copy of every record stored more than once, chosen
-    without moving page bodies.
-
-    Copies of a record are identical, so which one survives does not matter;
-    each physical row is named by a hash of its file and row index, and the
-    copy with the smallest name is kept.  Finding the repeated ids reads
-    only the key and the file metadata (two longs per row through a hash
-    aggregate), and the repeated ids are then broadcast, after checking
-    their number, to filter the scan in place.  Returns None when the input
-    is not a file scan or too many ids repeat; callers then de-duplicate
-    after parsing instead.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        with_id = pages.select("*", F.xxhash64(F.col("_metadata.file_path"),
-                                               F.col("_metadata.row_index")).alias("_copy"))
-    except AnalysisException:
-        return None
-    copies = with_id.select(key, "_copy").groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_copy").alias("_keep"))
-    # Checkpointed once: both the size check and the broadcast read it.
-    repeated = cut_lineage(copies.where(F.col("_n") > 1).select(key, "_keep"))
-    if repeated.count() > max_broadcast:
-        return None
-    marked = with_id.join(F.broadcast(repeated), key, "left")
-    keep = F.col("_keep").isNull() | (F.col("_keep") == F.col("_copy"))
-    return marked.where(keep).drop("_copy", "_keep")

@@ -174,7 +174,7 @@ COUNTY_RACES = [
 COUNTY_DWELLINGS = ["detached_houses", "townhouses", "units_2", "units_3_to_4",
                     "units_5_or_more", "mobilehomes_boats"]
 COUNTY_HOUSEHOLD_PAIRS = [  # (name, div position, format)
-    ("avg_household_size", 1, "unit"),
+    ("avg_household_size", 1, "number"),
     ("median_household_income", 2, "money"),
     ("median_apt_contract_rent", 3, "money"),
     ("median_house_condo_value", 4, "money"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoprofile.functions import text as tx
-from geoprofile.operators.extract import distinct_records, extract_page_hits, first_hit, hit
+from geoprofile.operators.extract import extract_page_hits, first_hit, hit
 from geoprofile.plans.rules import ZIP_FIELDS, ZIP_LISTS, ZIP_PAIRS, ZIP_SINGLE, zip_rules
 
 PAGE_COLS = ["page_id", "url", "fetched_at", "archived_at", "http_status", "html"]
@@ -46,17 +46,13 @@ def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
 
 
 def parse_distinct(pages: DataFrame, rules, only_usable: bool | str = True) -> DataFrame:
-    """Parse every distinct archived record once with ``rules``.
+    """One parsed row per archived record, whatever the size of the archive.
 
-    Repeated records are dropped before parsing when the archive is a file
-    scan (see :func:`distinct_records`: no page body is shuffled); otherwise
-    they are dropped after parsing, on the parsed rows.
+    Copies of a record are parsed too and dropped afterwards by their id, so
+    the shuffle carries the values found and never a page body.
     """
-    once = distinct_records(pages)
-    df = select_pages(pages if once is None else once, only_usable)
-    df = df.withColumn("has_html", tx.non_empty(F.col("html")))
-    parsed = extract_page_hits(df, rules)
-    return parsed.dropDuplicates(["page_id"]) if once is None else parsed
+    df = select_pages(pages, only_usable).withColumn("has_html", tx.non_empty(F.col("html")))
+    return extract_page_hits(df, rules).dropDuplicates(["page_id"])
 
 
 # --- where raw values come from -----------------------------------------------

@@ -3,6 +3,8 @@ per rule about text nodes, plus markup that is broken on purpose.
 
 All pages here are made up for the tests."""
 
+import time
+
 from geoprofile.functions.pagetree import read_page
 from geoprofile.plans.rules import county_rules, zip_rules
 
@@ -122,28 +124,22 @@ def test_county_sections_count_blank_text_nodes():
     assert h["sec.household-prices.text"][-5] == " $880"
 
 
-def test_tokenizer_matches_the_standard_library_parser(odd):
-    """The compiled-pattern tokenizer builds the same trees as html.parser on
-    every archived page of the small tables with odd rows."""
-    import os
-
-    import pyarrow.parquet as pq
-
-    from geoprofile.functions import pagetree
-
-    checked = 0
-    for table, rules in (("zip_pages", zip_rules()), ("county_pages", county_rules())):
-        pages = pq.read_table(os.path.join(odd, f"{table}.parquet"), columns=["html"])
-        for html in pages.column("html").to_pylist():
-            if not html:
-                continue
-            ours = read_page(html, rules)
-            original = pagetree.build_tree
-            pagetree.build_tree = pagetree.build_tree_stdlib
-            try:
-                theirs = read_page(html, rules)
-            finally:
-                pagetree.build_tree = original
-            assert ours == theirs
-            checked += 1
-    assert checked > 100
+def test_page_cut_inside_a_tag_keeps_what_came_before():
+    page = '<div><b>Males:</b> 12<br/></div><div><b>Unemployed:</b> 5.0%'
+    whole = read_page(page, zip_rules())
+    assert whole["males"] == [" 12"] and whole["unemployed"] == [" 5.0%"]
+    for rest in ("<spa", '<a href="/x', "</li", "<br/", "<!-- note", "<!DOC"):
+        assert read_page(page + rest, zip_rules()) == whole
+
+
+def test_stray_brackets_and_quotes_are_text():
+    page = """<div title="it"s"><b>Males:</b> 3 < 4 </ 5</div><div><b>Unemployed:</b> 5.0%</div>"""
+    hits = read_page(page, zip_rules())
+    assert hits["males"] == [" 3 < 4 </ 5"] and hits["unemployed"] == [" 5.0%"]
+
+
+def test_tags_that_never_close_take_linear_time():
+    for piece in ('<a href="x ', "<a '\"> ", "< ", "<!x ", "</ ", "<script "):
+        started = time.process_time()
+        read_page(piece * (1_000_000 // len(piece)), zip_rules(["males"]))
+        assert time.process_time() - started < 10

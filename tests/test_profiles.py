@@ -100,20 +100,17 @@ def test_write_profiles_round_trip(spark, tiny, tmp_path):
     assert sorted(from_json.drop("null_fields").columns) == sorted(from_parquet.columns)
     cols = [c for c in from_parquet.columns if c not in ("nearest_locations",)]
     assert spark_rows(from_json.select(*cols)) == spark_rows(from_parquet.select(*cols))
-    assert from_json.where("null_fields > 0").count() >= 0
+    assert from_json.where("null_fields > 0").count() > 0
     assert os.path.isdir(js)
 
 
-def test_topic_job_shuffles_only_record_ids(spark, tiny):
-    """Page bodies are never hash-shuffled: repeated records are removed by
-    a broadcast join (of the checkpointed repeated ids) before the single
-    parse, and nothing after the parse needs a shuffle."""
+def test_topic_job_never_shuffles_page_bodies(spark, tiny):
+    """Copies of a record are dropped after the single parse; below it, pages
+    are read straight from their splits."""
     df = zips.zip_population(read_table(spark, tiny, "zip_pages"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1
-    assert "BroadcastHashJoin" in plan
-    assert "Exchange hashpartitioning" not in plan
-
+    after, before = plan.split("MapInArrow")
+    assert "Exchange" in after and "Exchange" not in before and "Join" not in plan
 
 def test_profile_jobs_have_no_shuffle_after_the_parse(spark, tiny):
     for df in (zips.zip_profiles(read_table(spark, tiny, "zip_pages")),

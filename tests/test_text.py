@@ -14,12 +14,12 @@ SINGLE = [
     ("count-note", "2,753 (688 vacant)", 2753), ("count-note", "-", None),
     ("number", " 96.4 ", 96.4), ("number", "N/A", None), ("number", "1d", None),
     ("percent", "7.5%", 7.5), ("percent", ": 7.5%", 7.5), ("percent", " 26.6%", 26.6),
-    ("percent", " N/A", None),
+    ("percent", " N/A", None), ("percent", "9", None),
     ("money", "$61,200", 61200), ("money", " $61,200", 61200), ("money", "$ 785", 785),
     ("money", "-", None),
     ("unit", "804.57 sq. mi.", 804.57), ("unit", "6 people per square mile", 6.0),
     ("unit", "43.9 years", 43.9), ("unit", "56.5 minutes", 56.5), ("unit", "1,836.4 sq. mi.", 1836.4),
-    ("unit", "n/a", None),
+    ("unit", "n/a", None), ("unit", "2.5", None), ("number", "2.60", 2.6),
     ("paren-percent", " (49.6%)", 49.6), ("paren-percent", "49.6%", None),
     ("past-money", " ($40,100 in 1999)", 40100), ("past-money", "$40,100", None),
 ]
