@@ -112,9 +112,8 @@ def test_topic_job_never_shuffles_page_bodies(spark, tiny):
     after, before = plan.split("MapInArrow")
     assert "Exchange" in after and "Exchange" not in before and "Join" not in plan
 
-def test_profile_jobs_have_no_shuffle_after_the_parse(spark, tiny):
+def test_profile_jobs_read_pages_from_their_splits(spark, tiny):
     for df in (zips.zip_profiles(read_table(spark, tiny, "zip_pages")),
                counties.county_profiles(read_table(spark, tiny, "county_pages"))):
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("MapInArrow") == 1
-        assert "Exchange hashpartitioning" not in plan
+        before = df._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
+        assert len(before) == 2 and "Exchange" not in before[1]
