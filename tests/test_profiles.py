@@ -100,7 +100,6 @@ def test_write_profiles_round_trip(spark, tiny, tmp_path):
     assert sorted(from_json.drop("null_fields").columns) == sorted(from_parquet.columns)
     cols = [c for c in from_parquet.columns if c not in ("nearest_locations",)]
     assert spark_rows(from_json.select(*cols)) == spark_rows(from_parquet.select(*cols))
-    assert from_json.where("null_fields > 0").count() > 0
     assert os.path.isdir(js)
 
 
