@@ -185,9 +185,10 @@ def place_key(c: Column) -> Column:
 # --- URLs -----------------------------------------------------------------
 
 def url_segment(url: Column) -> Column:
-    """Last path segment of a URL without query, fragment or final ``.html``."""
-    no_query = F.regexp_replace(url, r"[?#].*$", "")
-    seg = F.substring_index(no_query, "/", -1)
+    """Last path segment of a URL without query, fragment or final ``.html``;
+    empty for a URL that only names a host."""
+    path = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#].*$", "")
+    seg = F.substring_index(path, "/", -1)
     return F.regexp_replace(seg, r"\.html$", "")
 
 

@@ -179,7 +179,18 @@ zip_accidents = _zip("zip_accidents")
 zip_school_enrollment = _zip("zip_school_enrollment")
 zip_heating_fuel = _zip("zip_heating_fuel")
 zip_profiles = _zip("zip_profiles")
-page_rejects = _zip("page_rejects")
+
+
+def _quarantined(rejects, job):
+    """Write rejects to a new quarantine table and read them back."""
+    path = run_folder(rejects.sparkSession, job)
+    rejects.write.parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
+def page_rejects(spark, base):
+    """Quarantine table of the ZIP pages that fail validation, one row per field and reason."""
+    return _quarantined(zips.page_rejects(_t(spark, base, "zip_pages")), "page_rejects")
 
 
 # --- county topic tables --------------------------------------------------------------
@@ -203,20 +214,28 @@ county_population_by_sex = _county("county_population_by_sex")
 county_households = _county("county_households")
 county_mean_prices = _county("county_mean_prices")
 county_profiles = _county("county_profiles")
-county_page_rejects = _county("county_page_rejects")
+
+
+def county_page_rejects(spark, base):
+    """Quarantine table of the county pages that fail validation."""
+    return _quarantined(counties.county_page_rejects(_t(spark, base, "county_pages")),
+                        "county_page_rejects")
 
 
 # --- loads and stores ------------------------------------------------------------------
 
-def zip_profile_load(spark, base):
-    out = run_folder(spark, "zip_profile_load")
+def zip_profile_load(spark, base, out=None):
+    """Load the archive into the profile tables in the folder ``out`` (default:
+    a new one), merged over earlier loads there, and return the current table."""
+    out = out or run_folder(spark, "zip_profile_load")
     res = loads.load_zip_profiles(_t(spark, base, "postal_codes"), _t(spark, base, "zip_pages"),
                                   out)
     return loads.zip_profile_load_columns(res["current"])
 
 
-def county_profile_load(spark, base):
-    out = run_folder(spark, "county_profile_load")
+def county_profile_load(spark, base, out=None):
+    """The same for counties."""
+    out = out or run_folder(spark, "county_profile_load")
     res = loads.load_county_profiles(_t(spark, base, "county_lines"),
                                      _t(spark, base, "county_pages"), out)
     return loads.county_profile_load_columns(res["current"])
@@ -237,8 +256,9 @@ def write_profiles(spark, base):
 
 # --- analysis ---------------------------------------------------------------------------
 
-def _zip_current(spark, base):
-    return loads.current_zip_profiles(_t(spark, base, "zip_pages"))
+def _zip_current(spark, base, *parts):
+    """Current ZIP profiles with only the named parts of the profile."""
+    return loads.current_zip_profiles(_t(spark, base, "zip_pages"), parts)
 
 
 def zip_feature_rows(spark, base):
@@ -250,11 +270,12 @@ def zip_feature_rows(spark, base):
 
 
 def county_rollup_from_zips(spark, base):
-    return analysis.county_rollup_from_zips(_zip_current(spark, base))
+    return analysis.county_rollup_from_zips(
+        _zip_current(spark, base, "population_info", "household_info"))
 
 
 def zip_income_vs_state(spark, base):
-    return analysis.zip_income_vs_state(_zip_current(spark, base))
+    return analysis.zip_income_vs_state(_zip_current(spark, base, "household_info"))
 
 
 def state_income_quantiles(spark, base):
@@ -289,8 +310,8 @@ def topic_coverage(spark, base):
 def crime_index_model(spark, base):
     postal = _t(spark, base, "postal_codes")
     crime = seeds.crime_values(_t(spark, base, "crime_rows"))
-    return model.crime_index_model(seeds.postal_seed_load(postal), _zip_current(spark, base),
-                                   crime)
+    current = _zip_current(spark, base, "cost_of_living", "population_info", "household_info")
+    return model.crime_index_model(seeds.postal_seed_load(postal), current, crime)
 
 
 def county_population_check(spark, base):

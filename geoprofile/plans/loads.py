@@ -19,6 +19,8 @@ writes the parsed archive a single time.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,16 +119,26 @@ def zip_profile_rows(good: DataFrame) -> DataFrame:
                        *[F.col(c).alias(n) for n, c in ZIP_CURRENT_COLS.items()], "profile")
 
 
-def current_zip_profiles(pages: DataFrame) -> DataFrame:
-    """Current profile of every ZIP with a validating page (no seed filter)."""
+def current_zip_profiles(pages: DataFrame, parts: Sequence[str] | None = None) -> DataFrame:
+    """Current profile of every ZIP with a validating page (no seed filter).
+
+    ``parts`` names the top-level fields of the profile to keep (default: all),
+    so that a job that needs a few values does not shuffle whole profiles."""
     good, _ = zips.split_valid_pages(zips.profiled_pages(pages))
-    return latest_per_key(zip_profile_rows(good), "zip_code")
+    rows = zip_profile_rows(good)
+    if parts is not None:
+        kept = [F.col(f"profile.{p}") for p in parts]
+        rows = rows.withColumn("profile", F.struct(*kept)) if kept else rows.drop("profile")
+    return latest_per_key(rows, "zip_code")
 
 
 def load_zip_profiles(postal: DataFrame, pages: DataFrame, out_dir: str,
-                      run_id: str = "load") -> dict[str, DataFrame]:
+                      run_id: str | None = None) -> dict[str, DataFrame]:
     """Validate, quarantine, store and merge one batch of ZIP pages.
 
+    Each load keeps its profiles and reports under its own ``run_id`` (default:
+    a new one), so those of earlier loads stay; repeating an id replaces them.
+
     ``out_dir`` holds ``profiles/`` (every parsed page with its errors and
     nested profile, in partitions ``status=accepted`` and ``status=rejected``),
     ``quarantine/`` (url, field, reason, raw of every rejected page),
@@ -134,6 +146,7 @@ def load_zip_profiles(postal: DataFrame, pages: DataFrame, out_dir: str,
     without a passing page).  Returns the tables as DataFrames.
     """
     spark = pages.sparkSession
+    run_id = run_id or uuid.uuid4().hex
     good, rejected = store_profiled(zips.profiled_pages(pages, only_usable=False),
                                     os.path.join(out_dir, "profiles", run_id))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
@@ -172,10 +185,11 @@ def current_county_profiles(county_pages: DataFrame) -> DataFrame:
 
 
 def load_county_profiles(lines: DataFrame, county_pages: DataFrame, out_dir: str,
-                         run_id: str = "load") -> dict[str, DataFrame]:
+                         run_id: str | None = None) -> dict[str, DataFrame]:
     """County lists plus county archive into the current county table
     (same layout and guarantees as :func:`load_zip_profiles`)."""
     spark = county_pages.sparkSession
+    run_id = run_id or uuid.uuid4().hex
     good, rejected = store_profiled(counties.profiled_pages(county_pages, only_usable=False),
                                     os.path.join(out_dir, "profiles", run_id))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
@@ -212,7 +226,9 @@ def write_profiles(profiles: DataFrame, out_dir: str, partition_by: str | None =
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(pq)
-    w = flat.write.mode("overwrite").option("ignoreNullFields", "false")
+    # The JSON copy starts from the written table, so pages are parsed once.
+    written = flat.sparkSession.read.schema(flat.schema).parquet(pq)
+    w = written.write.mode("overwrite").option("ignoreNullFields", "false")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.json(js)

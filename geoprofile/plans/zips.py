@@ -747,8 +747,11 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     return split_valid_pages(prof)[1].select("page_id", "url", "field", "reason", "raw")
 
 
-def flatten_scalars(df: DataFrame, col: str, prefix: str = "") -> list[Column]:
-    """Leaf scalar fields of a nested struct column, named with ``_`` joins."""
+def flatten_scalars(df: DataFrame, col: str, prefix: str = "", lists: bool = False) -> list[Column]:
+    """Leaf scalar fields of a nested struct column, named with ``_`` joins.
+
+    With ``lists``, list and map fields follow too, as JSON text; a map's
+    entries are sorted by key, so equal maps have equal texts."""
     from pyspark.sql import types as T
 
     def walk(dtype, path, name):
@@ -759,6 +762,10 @@ def flatten_scalars(df: DataFrame, col: str, prefix: str = "") -> list[Column]:
                 out += walk(f.dataType, p, n)
             elif not isinstance(f.dataType, (T.ArrayType, T.MapType)):
                 out.append(F.col(p).alias(prefix + n))
+            elif lists:
+                is_map = isinstance(f.dataType, T.MapType)
+                items = F.array_sort(F.map_entries(F.col(p))) if is_map else F.col(p)
+                out.append(F.to_json(items).alias(prefix + n))
         return out
 
     return walk(df.schema[col].dataType, f"`{col}`", "")

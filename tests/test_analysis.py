@@ -199,11 +199,21 @@ def test_profile_changes_match_pandas(spark, sf001):
            for r in analysis.zip_profile_changes(pages).collect()}
     flat = zips.zip_profiles(pages).toPandas().sort_values(["zip_code", "fetched_at", "page_id"])
     fields = [c for c in flat.columns if c not in ("page_id", "zip_code", "fetched_at")]
+    # Lists and maps are compared as Python values.
+    good, _ = zips.split_valid_pages(zips.profiled_pages(pages))
+    nested = [f.name for f in good.schema["profile"].dataType if f.dataType.typeName() in ("array", "map")]
+    nested_values = {r.page_id: r for r in good.select("page_id", *[
+        F.col(f"profile.{n}") for n in nested]).collect()}
+    top_level = {*fields, *nested}
+    assert {"races", "nearest_zips"} <= set(nested) and {g[1] for g in got} & set(nested)
+    got = {g for g in got if g[1] in top_level}
     want = set()
     for z, g in flat.groupby("zip_code"):
         if len(g) < 2:
             continue
         old, new = g.iloc[-2], g.iloc[-1]
+        want |= {(z, n, int(old.page_id), int(new.page_id)) for n in nested
+                 if nested_values[old.page_id][n] != nested_values[new.page_id][n]}
         for f in fields:
             a, b = old[f], new[f]
             if not ((pd.isna(a) and pd.isna(b)) or a == b):

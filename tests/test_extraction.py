@@ -3,13 +3,16 @@
 
 import datetime as dt
 
-from geoprofile.plans import counties, extraction
+from geoprofile.plans import analysis, archive, counties, extraction
 from geoprofile.sources.tables import ARCHIVE_SCHEMA
 from tests.test_pagetree import PAGE
 
 SHORT_LIST = """<div><ul><li><b>Travel time to work (commute) in zip code</b></li>
 <li><span>144</span>Less than 5 minutes</li><li>5 to 9 minutes</li></ul></div>"""
 
+PRICES = """<div><b>Mean price in 2016:</b><div><b>Detached houses:</b><div class="hgraph"><table>
+<tr><td>Z</td><td>$295,000</td></tr><tr><td>S</td><td>$254,000</td></tr></table></div></div></div>"""
+
 COUNTY_PAGE = """<section id="population"><b>Population in 2016:</b> 52,000 (80% urban, 20% rural); it was 41,000 in 2000</section>
 <section id="housing"><b>A:</b> 9,000<br/> <b>B:</b> 8,000<br/> <b>C:</b> 1,000<br/> <b>D:</b> 9,100 (it was 7,000 in 2000)</section>
 <section id="races"><div><ul><li><b>White Non-Hispanic</b> (56.0%)</li><li><b>Hispanic or Latino</b> (n/a)</li></ul></div></section>
@@ -26,10 +29,14 @@ def pages_df(spark, rows, kind="zips"):
 
 
 def test_distributions_and_maps(spark):
-    pages = pages_df(spark, [("00001-0001", PAGE), ("00002-0002", SHORT_LIST)])
+    pages = pages_df(spark, [("00001-0001", PAGE), ("00002-0002", SHORT_LIST),
+                             ("00003-0003", PRICES)])
     dist = extraction.extract_distributions(pages)
     rows = {(r.page_id, r.field, r.pos, r.label, r.raw) for r in dist.collect()}
     assert (1, "travel_time", None, "misaligned", None) in rows
+    # The first page has two dwelling titles but one price.
+    assert {r[2:] for r in rows if r[:2] == (0, "mean_price")} == {(None, "misaligned", None)}
+    assert {r[2:] for r in rows if r[:2] == (2, "mean_price")} == {(0, "Detached houses:", "$295,000")}
     assert (0, "transportation", 1, "walked", "1,017") in rows
     maps = {(r.page_id, r.field, r.key): (r.raw, r.n_entries)
             for r in extraction.entries_to_maps(dist).collect()}
@@ -88,3 +95,19 @@ def test_county_topics_on_a_handwritten_page(spark):
     sections = {(r.section, r.path, r.pos): r.raw
                 for r in extraction.extract_section_values(cp).collect()}
     assert sections[("housing", "text", 6)].startswith(" 9,100")
+
+
+def test_coverage_of_optional_blocks(spark):
+    pages = pages_df(spark, [("00001-0001", PAGE), ("00002-0002", SHORT_LIST)])
+    got = {r.field: (r.pages_with, r.pages) for r in analysis.topic_coverage(pages).collect()}
+    assert got["nearest_zips"] == got["notable_locations"] == got["transportation"] == (1, 2)
+    assert got["widowed"] == (0, 2)
+
+
+def test_page_keys_of_odd_urls(spark):
+    urls = {"http://places.example": "", "https://places.example/": "", "http://places.example?src=/a": "",
+            "http://places.example/zips/00001-0001.html?src=nav#top": "00001-0001"}
+    t = dt.datetime(2016, 4, 1)
+    pages = spark.createDataFrame([(i, u, t, t, 200, "x") for i, u in enumerate(urls)], ARCHIVE_SCHEMA)
+    got = archive.page_keys(pages, pages.limit(0)).orderBy("page_id").collect()
+    assert [r.key for r in got] == [*urls.values()]

@@ -76,6 +76,7 @@ def test_load_is_idempotent_and_order_free(spark, tiny, tmp_path):
     two = loads.load_zip_profiles(postal, pages.where(F.col("archived_at") <= cut),
                                   str(tmp_path / "b"), run_id="rest")
     assert spark_rows(loads.zip_profile_load_columns(two["current"])) == expected
+    assert len(os.listdir(tmp_path / "b" / "quarantine")) == 2
     quarantine = two["quarantine"]
     assert set(quarantine.columns) >= {"page_id", "url", "field", "reason"}
 
