@@ -310,7 +310,8 @@ def topic_coverage(spark, base):
 def crime_index_model(spark, base):
     postal = _t(spark, base, "postal_codes")
     crime = seeds.crime_values(_t(spark, base, "crime_rows"))
-    current = _zip_current(spark, base, "cost_of_living", "population_info", "household_info")
+    parts = sorted({path.split(".")[1] for path in model.FEATURES.values()})
+    current = _zip_current(spark, base, *parts)
     return model.crime_index_model(seeds.postal_seed_load(postal), current, crime)
 
 
