@@ -27,7 +27,10 @@ from pyspark.sql import types as T
 from geoprofile.llm.staging import stored, table
 
 MIN_LENGTH, MIN_DOCUMENTS = 20, 3
-SHARDS, SALTS = 64, 4
+#: Shared lines per filter on average, which bounds a filter's size; and parts that look up in each filter.
+LINES_PER_SHARD, SALTS = 100_000, 16
+#: Filters that even the smallest corpus has.
+SHARDS = 64
 SLOTS, KICKS = 4, 500
 _WHITE = b" \t\n\v\f\r"
 
@@ -124,8 +127,8 @@ class CuckooFilter:
                     break
 
 
-def _shard():
-    return F.pmod(F.xxhash64("line_key"), F.lit(SHARDS)).cast("int").alias("shard")
+def _shard(shards: int):
+    return F.pmod(F.xxhash64("line_key"), F.lit(shards)).cast("int").alias("shard")
 
 
 def _changed(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
@@ -141,15 +144,17 @@ def _changed(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": [shard], "cells": [filter_.cells.tobytes()]})
 
 
-def update_filters(filters: DataFrame | None, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+def update_filters(filters: DataFrame | None, added: DataFrame, removed: DataFrame | None = None,
+                   shards: int = SHARDS) -> DataFrame:
     """Filters (shard, cells) after keys join or leave the shared lines; None starts new ones.
 
     `added` and `removed` hold line_key: lines that reached the threshold since
-    the filters were made, and lines that fell below it.
+    the filters were made, and lines that fell below it. `shards` is the number
+    of filters, which stays the same for as long as they are kept.
     """
-    changes = added.select("line_key", _shard(), F.lit(True).alias("added"))
+    changes = added.select("line_key", _shard(shards), F.lit(True).alias("added"))
     if removed is not None:
-        changes = changes.unionByName(removed.select("line_key", _shard(), F.lit(False).alias("added")))
+        changes = changes.unionByName(removed.select("line_key", _shard(shards), F.lit(False).alias("added")))
     if filters is None:
         filters = added.sparkSession.createDataFrame([], "shard int, cells binary")
     return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(
@@ -176,11 +181,11 @@ def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield rows.select(["line_key", "id"]).filter(pa.array(hits))
 
 
-def possibly_shared(references: DataFrame, filters: DataFrame) -> DataFrame:
+def possibly_shared(references: DataFrame, filters: DataFrame, shards: int = SHARDS) -> DataFrame:
     """References whose line may be a shared one, by the filters alone."""
     group = F.col("shard") * SALTS
     salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
-    lines = references.select("line_key", "id", _shard()).select(
+    lines = references.select("line_key", "id", _shard(shards)).select(
         (group + salt).alias("group"), F.lit(None).cast("binary").alias("cells"), "line_key", "id")
     tables = filters.select(F.explode(F.sequence(group, group + SALTS - 1)).alias("group"), "cells",
                             F.lit(None).cast("binary").alias("line_key"), F.lit(None).cast("long").alias("id"))
@@ -221,7 +226,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     references = stored(line_references(docs, id_col, text_col), "line_references")
     shared = stored(shared_lines(references), "shared_lines")
-    hits = possibly_shared(references, update_filters(None, shared)).join(shared, "line_key")
+    shards = SHARDS + shared.count() // LINES_PER_SHARD
+    hits = possibly_shared(references, update_filters(None, shared, shards=shards), shards).join(shared, "line_key")
     drops = (hits.where("id < last_id").groupBy(F.col("id").alias("_id"))
              .agg(F.collect_set("line_key").alias("_keys")))
     docs = docs.drop("n_lines", "n_dropped")
