@@ -363,20 +363,15 @@ def _shape_any(anchors, p):
 
 
 def _shape_up(anchors, p):
-    # The table follows the anchor's parent; where the label sits deeper
-    # (a link inside a bold inside a paragraph), the nearest ancestor that
-    # has a following table is used.
+    # The table follows the anchor's parent, or its grandparent where the label
+    # is a link inside a bold title; wider ancestors hold other topics' tables.
     local, state = [], []
     for a in anchors:
-        e = a.parent
-        while e is not None and e.tag != "#document":
-            tables = _later_sibling_elems(e, "table")
-            if tables:
-                for t in tables:
-                    local += _cell_texts(t, 1)
-                    state += _cell_texts(t, 2)
-                break
-            e = e.parent
+        above = [e for e in (a.parent, a.parent and a.parent.parent) if e is not None]
+        tables = next(filter(None, (_later_sibling_elems(e, "table") for e in above)), [])
+        for t in tables:
+            local += _cell_texts(t, 1)
+            state += _cell_texts(t, 2)
     return {"local": local, "state": state}
 
 

@@ -139,9 +139,10 @@ def compound_parts(fmt: str, c: Column) -> dict[str, Column]:
 
 
 def signed_money(c: Column) -> tuple[Column, Column]:
-    """``-$2,300`` -> (2300, '-'); ``$2,300`` -> (2300, '')."""
+    """``-$2,300`` -> (2300, '-'); ``$2,300`` -> (2300, ''); ``n/a`` -> (NULL, '')."""
     s = ustrip(c)
-    sign = F.when(s.contains("$"), ustrip(F.substring_index(s, "$", 1)))
+    sign = (F.when(s.contains("$"), ustrip(F.substring_index(s, "$", 1)))
+            .when(s.isNotNull(), F.regexp_extract(s, "^-?", 0)))
     magnitude = parse_money(F.when(s.contains("$"), F.substring_index(s, "$", -1)))
     return magnitude, sign
 

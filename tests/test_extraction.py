@@ -66,7 +66,7 @@ def test_signed_money_sides(spark):
            for r in extraction.clean_signed_money(comps).collect()}
     assert got == {("net_capital_gain_loss", "zip"): (85992, "-"),
                    ("net_capital_gain_loss", "state"): (7513, ""),
-                   ("profit_loss_business", "zip"): (None, "n/a")}
+                   ("profit_loss_business", "zip"): (None, "")}
 
 
 def test_compound_parts_of_both_archives(spark):

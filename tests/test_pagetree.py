@@ -143,3 +143,11 @@ def test_tags_that_never_close_take_linear_time():
         started = time.process_time()
         read_page(piece * (1_000_000 // len(piece)), zip_rules(["males"]))
         assert time.process_time() - started < 10
+
+
+def test_income_table_is_at_most_two_levels_up():
+    page = """<div>%s<p><b><a>Estimated median household income in 2016:</a></b></p>%s
+<table><tr><td>Here:</td><td>$1</td></tr><tr><td>State:</td><td>$2</td></tr></table></div>"""
+    rules = zip_rules(["household_income"])
+    assert read_page(page % ("", ""), rules) == {"household_income.local": ["$1"], "household_income.state": ["$2"]}
+    assert read_page(page % ("<div>", "</div>"), rules) == {}
