@@ -39,7 +39,9 @@ def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
     """Parse each distinct archived ZIP page once.
 
     Returns the page columns without ``html`` plus ``zip_code`` (from the
-    requested URL), ``has_html`` and ``hits``.
+    requested URL), ``has_html`` and ``hits``.  Every job here also takes such a
+    table in place of pages: store ``zip_hits(pages, only_usable=False)`` once,
+    and all topic tables can be made from it without parsing again.
     """
     parsed = parse_distinct(pages, zip_rules(names, label_year), only_usable)
     return parsed.withColumn("zip_code", tx.url_segment(F.col("url")))
@@ -49,8 +51,12 @@ def parse_distinct(pages: DataFrame, rules, only_usable: bool | str = True) -> D
     """One parsed row per archived record, whatever the size of the archive.
 
     Copies of a record are parsed too and dropped afterwards by their id, so
-    the shuffle carries the values found and never a page body.
+    the shuffle carries the values found and never a page body.  Pages that
+    have ``hits`` are parsed already and only filtered.
     """
+    if "hits" in pages.columns:
+        with_html = pages.where("has_html") if only_usable else pages
+        return with_html.where("http_status = 200") if only_usable is True else with_html
     df = select_pages(pages, only_usable).withColumn("has_html", tx.non_empty(F.col("html")))
     return extract_page_hits(df, rules).dropDuplicates(["page_id"])
 

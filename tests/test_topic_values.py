@@ -188,3 +188,13 @@ def test_long_form_values_are_as_on_the_page(spark):
     assert found["profit_loss_business"] == ("n/a", "-$12") and "family_households" not in found
     links = extraction.extract_links(pages).collect()
     assert {"Alpha, QA", "Delta County, QA", "00002", "00003"} == {r.text for r in links}
+
+
+def test_topic_tables_from_one_stored_parse(spark, tmp_path):
+    pages = pages_df(spark, [("00001", ZIP_PAGE), ("00002", "")])
+    zips.zip_hits(pages, only_usable=False).write.parquet(str(tmp_path / "parsed"))
+    parsed = spark.read.parquet(str(tmp_path / "parsed"))
+    for topic in (zips.zip_population, zips.zip_races, zips.zip_households):
+        table = topic(parsed)
+        assert values(table) == ZIP_ROWS[topic]
+        assert "MapInArrow" not in table._jdf.queryExecution().toString()
