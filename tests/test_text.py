@@ -57,7 +57,7 @@ def test_signed_money_keeps_every_digit(spark):
     rows = spark.createDataFrame([("-$2,300",), ("$7,513",), ("n/a",)], "s string")
     m, sign = tx.signed_money(F.col("s"))
     got = [tuple(r) for r in rows.select(m, sign).collect()]
-    assert got == [(2300, "-"), (7513, ""), (None, None)]
+    assert got == [(2300, "-"), (7513, ""), (None, "")]
 
 
 KEYS = [
