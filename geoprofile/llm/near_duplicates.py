@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoprofile.llm.groups import linked_groups
-from geoprofile.llm.shingles import jaccard_at_least, shingle_set, words_by_text
+from geoprofile.llm.shingles import jaccard_at_least, mix, shingle_set, words_by_text
 from geoprofile.llm.staging import stored, table
 
 PERCENT = 75
@@ -53,12 +53,15 @@ _ORDERS = _tree_orders()
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """16 bits of the minimum of every hash function over the set."""
+    """16 bits for the minimum of every hash function over the set.
+
+    They are taken from a hash of the minimum: its own first bits are all zero in large sets.
+    """
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start : start + 4096, None] * _FACTORS
         np.minimum(least, part.min(axis=0), out=least)
-    return (least >> np.uint64(48)).astype(">u2")
+    return (mix(least) >> np.uint64(48)).astype(">u2")
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geoprofile.llm.groups import linked_groups
 from geoprofile.llm.licenses import find_licenses
 from geoprofile.llm.mixture import mix_sources, take_mix
-from geoprofile.llm.near_duplicates import near_duplicates
+from geoprofile.llm.near_duplicates import near_duplicates, signature
 from geoprofile.llm.personal_data import listed, personal_data
 from geoprofile.llm.quality import score_quality
 from geoprofile.llm.repeated_lines import (
@@ -60,6 +60,11 @@ def test_near_duplicates_match_all_pairs(rows):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_signatures_of_large_unrelated_sets_differ():
+    a, b = (np.random.default_rng(k).integers(0, 1 << 64, 200_000, dtype=np.uint64) for k in (1, 2))
+    assert np.mean(signature(a) == signature(b)) < 0.1
+
+
 def test_groups_of_long_chains(rows):
     links = rows([(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 100), (7, 7)], "src long, dst long")
     assert {tuple(r) for r in linked_groups(links).collect()} == {
