@@ -4,10 +4,10 @@ Each distinct shingle set gets one signature. Every tree of the forest sorts
 the signatures by its own order of the hash functions, so similar sets stand
 next to each other, the longer their common prefix the closer. Candidates are
 sorted neighbours that share at least a minimal prefix. Where many sets share a
-prefix, the tree goes deeper: each such region, at every depth where it is still
-large, also pairs its members with the one set that agrees best with the rest.
-This links a document to the origin of a big family of copies without making all
-pairs. Candidates are confirmed on the full shingle sets of the whole texts.
+prefix, the tree goes deeper: each such region, at every depth, also pairs its
+members with the one set that agrees best with the rest over all trees. This links
+a document to the origin of a big family of copies without making all pairs. Regions
+are counted over the whole corpus, wherever their rows lie. Candidates are confirmed on the full shingle sets of the whole texts.
 
 Range partitioning splits a big family over many tasks, and exact copies take
 part as one set, so no group has to fit into one task.
@@ -31,7 +31,7 @@ PERCENT = 75
 TREES = 24
 #: Hash values that candidates share at least, and those that a tree sorts by.
 PREFIX, DEPTH = 3, 12
-#: Sorted neighbours taken on each side, and the size from which a region goes deeper.
+#: Sorted neighbours taken on each side, and the size up to which they are enough.
 NEIGHBOURS, LARGE = 2, 4
 HASHES = TREES * PREFIX
 
@@ -96,36 +96,33 @@ def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["label", "id", "n_shingles"])
 
 
-def _region_pairs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of candidate pairs among sorted labels."""
-    same = labels[1:] == labels[:-1]
-    shared = np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+def _near_pairs(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of sorted neighbours, from the bytes that each label shares with the next."""
     left, right = [], []
     for k in range(1, NEIGHBOURS + 1):
-        near = np.ones(len(labels) - k, bool) if len(labels) > k else np.zeros(0, bool)
+        near = np.ones(max(0, len(shared) + 1 - k), bool)
         for j in range(k):
             near &= shared[j : j + len(near)] >= 1 + 2 * PREFIX
         at = np.flatnonzero(near)
         left.append(at)
         right.append(at + k)
-    for depth in range(PREFIX, DEPTH):
-        starts = np.concatenate(([0], np.flatnonzero(shared < 1 + 2 * depth) + 1))
-        ends = np.append(starts[1:], len(labels))
-        for start, end in zip(starts[ends - starts > LARGE], ends[ends - starts > LARGE], strict=True):
-            tails = np.ascontiguousarray(labels[start:end, 1 + 2 * depth :]).view(">u2")
-            agree = np.zeros(end - start, np.int64)
-            for column in tails.T:
-                _, at, count = np.unique(column, return_inverse=True, return_counts=True)
-                agree += at == count.argmax()
-            centre = start + int(agree.argmax())
-            others = np.delete(np.arange(start, end), centre - start)
-            left.append(others)
-            right.append(np.full(len(others), centre))
     return np.concatenate(left), np.concatenate(right)
 
 
+def _crowded(shared: np.ndarray) -> np.ndarray:
+    """Which rows are in a large region, or in one that may go on outside of these rows."""
+    starts = np.concatenate(([0], np.flatnonzero(shared < 1 + 2 * PREFIX) + 1))
+    sizes = np.diff(np.append(starts, len(shared) + 1))
+    chosen = sizes > LARGE
+    chosen[[0, -1]] = True
+    return np.repeat(chosen, sizes)
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of a sorted partition; the last rows of a batch also meet the next."""
+    """Candidate pairs of a sorted partition, and with a label and no dst the rows of crowded regions.
+
+    The last rows of a batch also meet the next.
+    """
     width = 1 + 2 * DEPTH
     kept = (np.zeros((0, width), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64))
     for batch in batches:
@@ -134,12 +131,45 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = (np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint8).reshape(-1, width),
                batch.column("id").to_numpy(), batch.column("n_shingles").to_numpy())
         labels, ids, sizes = (np.concatenate(x) for x in zip(kept, new, strict=True))
-        kept = labels[-NEIGHBOURS:], ids[-NEIGHBOURS:], sizes[-NEIGHBOURS:]
-        i, j = _region_pairs(labels)
+        same = labels[1:] == labels[:-1]
+        shared = np.where(same.all(axis=1), width, same.argmin(axis=1))
+        i, j = _near_pairs(shared)
         fit = 100 * np.minimum(sizes[i], sizes[j]) >= PERCENT * np.maximum(sizes[i], sizes[j])
         a, b = ids[i[fit]], ids[j[fit]]
         pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b))), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
+        none = pa.nulls(pairs.shape[1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pairs[0]), pa.array(pairs[1]), none.cast(pa.binary()), none.cast(pa.int64())],
+            ["src", "dst", "label", "n_shingles"])
+        crowd = batch.filter(pa.array(_crowded(shared[len(kept[0]) :])))
+        yield pa.RecordBatch.from_arrays(
+            [crowd.column("id"), pa.nulls(crowd.num_rows, pa.int64()), crowd.column("label"), crowd.column("n_shingles")],
+            ["src", "dst", "label", "n_shingles"])
+        kept = labels[-NEIGHBOURS:], ids[-NEIGHBOURS:], sizes[-NEIGHBOURS:]
+
+
+def _centre_pairs(crowd: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of each region's members with its centre, from rows (id, n_shingles, label).
+
+    The origin of a family shares more trees with it than any copy does. So a set
+    scores by the sizes of its regions in all trees, in logarithms, lest a few
+    huge regions outweigh the rest. Sets that tie are drawn anew in every tree.
+    """
+    prefix = lambda depth: F.substring("label", 1, 1 + 2 * depth)
+    crowd = crowd.withColumn("region", prefix(PREFIX))
+    sizes = crowd.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    crowd = stored(crowd.join(sizes, "region").drop("region"), "near_duplicates")
+    scores = crowd.groupBy("id").agg(F.sum(F.round(1000 * F.log2("size")).cast("long")).alias("score"))
+    draw = F.xxhash64("id", F.substring("label", 1, 1))
+    members = stored(crowd.join(scores, "id").select("id", "n_shingles", "label", "score", draw.alias("draw")),
+                     "near_duplicates")
+    members = members.withColumn("region", F.explode(F.array(*map(prefix, range(PREFIX, DEPTH)))))
+    centres = (members.groupBy("region")
+               .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("score", "draw", "id", "n_shingles")).alias("centre"))
+               .where("size > 1").select("region", "centre"))
+    fit = (100 * F.least("n_shingles", "centre.n_shingles") >= PERCENT * F.greatest("n_shingles", "centre.n_shingles"))
+    return (members.join(centres, "region").where(fit & (F.col("id") != F.col("centre.id")))
+            .select(F.least("id", "centre.id").alias("src"), F.greatest("id", "centre.id").alias("dst")))
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +216,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     forest = (sets.select("id", "n_shingles", "signature")
               .mapInArrow(_labels, "label binary, id long, n_shingles long")
               .repartitionByRange("label").sortWithinPartitions("label", "id"))
-    near = forest.mapInArrow(_neighbours, "src long, dst long").where("src < dst").distinct()
+    found = stored(forest.mapInArrow(_neighbours, "src long, dst long, label binary, n_shingles long"), "near_duplicates")
+    crowd = found.where("label is not null").select(F.col("src").alias("id"), "n_shingles", "label")
+    near = found.where("src < dst").select("src", "dst").union(_centre_pairs(crowd)).distinct()
     signed = lambda end: sets.select(F.col("id").alias(end), F.col("signature").alias(f"{end}_signature"))
     pairs = stored(near.join(signed("src"), "src").join(signed("dst"), "dst")
                    .mapInArrow(_promising, "src long, dst long").distinct(), "near_duplicates")

@@ -60,6 +60,23 @@ def test_near_duplicates_match_all_pairs(rows):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+@pytest.mark.parametrize("batch", [10_000, 50])
+def test_copies_meet_an_origin_with_a_middle_id(spark, rows, batch):
+    base, n = words(1, 300), 600
+    texts = [(i, " ".join(edited(base, 6 if i != n // 2 else 0, i))) for i in range(n)]
+    sets = {i: shingles(t) for i, t in texts}
+    origin = sets[n // 2]
+    alike = {i for i, s in sets.items() if 100 * len(s & origin) >= 75 * len(s | origin)}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, batch)
+    try:
+        got = {r.doc_id: r.component_id for r in near_duplicates(rows(texts, DOCS)).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert len(alike) > n * 0.9
+    assert len({got[i] for i in alike}) == 1
+
+
 def test_signatures_of_large_unrelated_sets_differ():
     a, b = (np.random.default_rng(k).integers(0, 1 << 64, 200_000, dtype=np.uint64) for k in (1, 2))
     assert np.mean(signature(a) == signature(b)) < 0.1
