@@ -157,18 +157,20 @@ def _centre_pairs(crowd: DataFrame) -> DataFrame:
     """
     prefix = lambda depth: F.substring("label", 1, 1 + 2 * depth)
     crowd = crowd.withColumn("region", prefix(PREFIX))
-    sizes = crowd.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    crowd = stored(crowd.join(sizes, "region").drop("region"), "near_duplicates")
+    # Merge joins with stored tables: Spark splits a large region over many tasks in these only.
+    sizes = stored(crowd.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "near_duplicates")
+    crowd = stored(crowd.join(sizes.hint("merge"), "region").drop("region"), "near_duplicates")
     scores = crowd.groupBy("id").agg(F.sum(F.round(1000 * F.log2("size")).cast("long")).alias("score"))
     draw = F.xxhash64("id", F.substring("label", 1, 1))
     members = stored(crowd.join(scores, "id").select("id", "n_shingles", "label", "score", draw.alias("draw")),
                      "near_duplicates")
     members = members.withColumn("region", F.explode(F.array(*map(prefix, range(PREFIX, DEPTH)))))
-    centres = (members.groupBy("region")
-               .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("score", "draw", "id", "n_shingles")).alias("centre"))
-               .where("size > 1").select("region", "centre"))
+    centres = stored(
+        members.groupBy("region")
+        .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("score", "draw", "id", "n_shingles")).alias("centre"))
+        .where("size > 1").select("region", "centre"), "near_duplicates")
     fit = (100 * F.least("n_shingles", "centre.n_shingles") >= PERCENT * F.greatest("n_shingles", "centre.n_shingles"))
-    return (members.join(centres, "region").where(fit & (F.col("id") != F.col("centre.id")))
+    return (members.join(centres.hint("merge"), "region").where(fit & (F.col("id") != F.col("centre.id")))
             .select(F.least("id", "centre.id").alias("src"), F.greatest("id", "centre.id").alias("dst")))
 
 
