@@ -26,29 +26,94 @@ RUN, WINDOW = 3, 3
 BAND = 6
 MIN_COVERAGE = 0.8
 
-#: Wording of common license notices, as published by their authors or in usual short forms.
+_GNU = {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}
+
+
+def _gnu(family: str, version: str) -> tuple[str, ...]:
+    """Short form and file header of a GNU license."""
+    name = f"GNU {_GNU[family]}General Public License"
+    return (f"This work is licensed under the {name}, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version.")
+
+
+def _creative_commons(terms: str, version: str) -> tuple[str, ...]:
+    """Long and short form of a Creative Commons license."""
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    long = "-".join(names[t] for t in terms.split("-"))
+    scope = {"4.0": "International ", "3.0": "Unported "}.get(version, "")
+    return (f"This work is licensed under a Creative Commons {long} {version} {scope}License.",
+            f"Licensed under CC {terms} {version}.")
+
+
+#: Wordings of common license notices, as published by their authors or in usual short forms.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at"),
+    "Apache-1.1": "Licensed under the Apache Software License, Version 1.1.",
+    "Artistic-2.0": "Licensed under the Artistic License 2.0.",
     "BSD conditions": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": (
+        "This work is licensed under a CC0 1.0 Universal License.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work."),
+    "EPL-1.0": (
+        "Licensed under the Eclipse Public License, version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution"),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at"),
+    "EUPL-1.2": "Licensed under the EUPL, Version 1.2.",
+    "GFDL-1.3": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.3"),
     "GPL header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation"),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted."),
     "MIT": "Released under the MIT License.",
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction'),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
     "MPL-2.0 header": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software."),
+} | {
+    f"{family}-{version if '.' in version else version + '.0'}": _gnu(family, version)
+    for family, version in (("GPL", "1"), ("GPL", "2"), ("GPL", "3"), ("LGPL", "2"), ("LGPL", "2.1"), ("LGPL", "3"),
+                            ("AGPL", "3"))
+} | {
+    f"CC-{terms}-{version}": _creative_commons(terms, version)
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")
 }
 
+#: Words that tell licenses apart, by what they stand for. So do single digits, which make up versions.
+MARKS = {w: w for w in ("affero apache artistic boost bsd cc0 eclipse eupl isc lesser mit mozilla nc nd sa").split()} | {
+    "noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa", "noderivatives": "nd",
+    "noderivs": "nd", "derivatives": "nd", "derivs": "nd"} | {f"{v}{d}": str(d) for v in ("", "v") for d in range(10)}
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 
@@ -84,31 +149,45 @@ def align(template: list[str], words: list[str], offset: int) -> tuple[int, int,
     return best[1:]
 
 
-class Notices:
-    """The templates with their inverted index."""
+def marks(words: list[str]) -> list[str]:
+    """What the words say about the kind and version of a license, in order."""
+    return [MARKS[w] for w in words if w in MARKS]
+
 
-    def __init__(self, templates: Mapping[str, str]) -> None:
-        self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
-        self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
-        for name, hashed in zip(templates, words_by_text(pa.array(templates.values()), NOT_ALPHANUMERIC), strict=True):
+class Notices:
+    """The wordings of all templates with their inverted index."""
+
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]]) -> None:
+        wordings = [(name, text) for name, texts in templates.items()
+                    for text in ([texts] if isinstance(texts, str) else texts)]
+        self.names = [name for name, _ in wordings]
+        self.words = [_WORD.findall(text.lower()) for _, text in wordings]
+        self.marks = [marks(words) for words in self.words]
+        self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        hashes = words_by_text(pa.array([text for _, text in wordings]), NOT_ALPHANUMERIC)
+        for wording, hashed in enumerate(hashes):
             for run, position in fingerprints(hashed).items():
-                self.index[run].append((name, position))
+                self.index[run].append((wording, position))
         self.runs = np.sort(np.array([*self.index], np.uint64))
 
     def find(self, text: str, runs: np.ndarray, hits: np.ndarray) -> list[tuple]:
         """(license, coverage, start, end) of notices, none overlapping a better one."""
         places = [m.span() for m in _WORD.finditer(text)]
         words = [text[a:b].translate(_LOWER) for a, b in places]
-        starts = {(name, int(i) - position) for i in hits for name, position in self.index[int(runs[i])]}
+        starts = {(wording, int(i) - position) for i in hits for wording, position in self.index[int(runs[i])]}
         found, last = [], {}
-        for name, offset in sorted(starts):
-            if offset - last.get(name, -BAND - 1) <= BAND // 2:
+        for wording, offset in sorted(starts):
+            wanted = self.words[wording]
+            if offset - last.get(wording, -len(words) - BAND) <= BAND // 2:
+                continue
+            around = marks(words[max(0, offset - BAND) : max(0, offset + len(wanted) + BAND)])
+            if not set(self.marks[wording]) <= set(around):
                 continue
-            last[name] = offset
-            matched, first, end = align(self.words[name], words, offset)
-            coverage = matched / len(self.words[name])
-            if coverage >= MIN_COVERAGE:
-                found.append((matched, coverage, name, places[first][0], places[end - 1][1]))
+            last[wording] = offset
+            matched, first, end = align(wanted, words, offset)
+            coverage = matched / len(wanted)
+            if coverage >= MIN_COVERAGE and marks(words[first:end]) == self.marks[wording]:
+                found.append((matched, coverage, self.names[wording], places[first][0], places[end - 1][1]))
         kept: list[tuple] = []
         for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
             if all(end <= k[2] or start >= k[3] for k in kept):
@@ -119,12 +198,13 @@ class Notices:
 _LOWER = {a: a + 32 for a in range(65, 91)}
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License notices, one row each: id_col, license, coverage, start, end.
 
     coverage is the share of the template's words that match in order, at least
-    0.8; start and end are characters of the text, the end exclusive. Where
+    0.8; words that tell licenses apart, like versions, must all match. start and
+    end are characters of the text, the end exclusive. Where
     notices overlap, the one with more matched words counts. Null and empty texts
     hold none. Repeated rows give repeated results. Templates must have words;
     they are sent to every task.

@@ -6,11 +6,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from geoprofile.llm.groups import linked_groups
-from geoprofile.llm.licenses import find_licenses
+from geoprofile.llm.licenses import RUN, TEMPLATES, Notices, find_licenses
 from geoprofile.llm.mixture import mix_sources, take_mix
 from geoprofile.llm.near_duplicates import near_duplicates, signature
 from geoprofile.llm.personal_data import listed, personal_data
@@ -18,6 +19,7 @@ from geoprofile.llm.quality import score_quality
 from geoprofile.llm.repeated_lines import (
     CuckooFilter, drop_shared_lines, line_references, shared_lines, update_filters, without_documents)
 from geoprofile.llm.shards import place_on_shards, slot_owners
+from geoprofile.llm.shingles import NOT_ALPHANUMERIC, word_runs, words_by_text
 
 DOCS = "doc_id long, text string"
 
@@ -193,6 +195,24 @@ def test_licenses_with_changed_words(rows):
     assert find_licenses(rows([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize(("notice", "license"), [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("Released under the ISC License.", "ISC"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation; either version 2 of the License", "GPL-2.0"),
+    ("Released under the Example License.", None),
+])
+def test_similar_licenses_are_told_apart(notice, license):
+    notices = Notices(TEMPLATES)
+    runs = word_runs(next(words_by_text(pa.array([notice]), NOT_ALPHANUMERIC)), RUN)
+    found = notices.find(notice, runs, np.flatnonzero(np.isin(runs, notices.runs)))
+    assert [f[0] for f in found] == ([license] if license else [])
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     scored = score_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
