@@ -52,12 +52,15 @@ def votes(data: np.ndarray, words: np.ndarray) -> list[int]:
     counts = np.bincount(data, minlength=256)
     letters = counts[_LOWER].sum() + counts[_UPPER].sum()
     long = len(words) >= 20
+    # Many scripts take several bytes a letter, and some put no spaces between words.
+    foreign = counts[128:].sum() > len(data) / 2
     return [
         _vote(counts[_UPPER].sum() / letters, 0.2, 0.6) if letters >= 10 else ABSTAIN,
         _vote(counts[_SYMBOLS].sum() / len(words), 0.05, 0.3),
         _vote(len(shingle_set(words)) / (len(words) - 4), 0.8, 0.4) if long else ABSTAIN,
-        _vote(np.isin(words, _COMMON).mean(), 0.08, 0.02) if long else ABSTAIN,
-        _vote(len(data) / len(words), 12, 20),
+        # Too few common words prove nothing: the text may be in a language whose words aren't listed.
+        GOOD if long and np.isin(words, _COMMON).mean() >= 0.08 else ABSTAIN,
+        _vote(len(data) / len(words), 12, np.inf if foreign else 20),
         _vote(np.mean(words[1:] == words[:-1]), 0.05, 0.15) if len(words) >= 10 else ABSTAIN,
     ]
 

@@ -220,6 +220,21 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert np.mean(right) > 0.95
 
 
+def test_clean_texts_of_any_language_are_kept(rows):
+    clean = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and "
+        "should act towards one another in a spirit of brotherhood.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+        "sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны "
+        "поступать в отношении друг друга в духе братства.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"]
+    junk = "WIN $$$ NOW ### CLICK !!! " * 6  # Made up for the test.
+    texts = [f"{t} {k}" for t, n in zip([*clean, junk], (60, 10, 10, 10, 10), strict=True) for k in range(n)]
+    got = {r.doc_id: r.kept for r in score_quality(rows(list(enumerate(texts)), DOCS)).collect()}
+    assert [i for i in got if got[i] != (i < 90)] == []
+
+
 def test_quality_of_empty_texts(rows):
     data = [(1, None), (2, ""), (3, "The house of the man is on the hill and it is for sale with a garden.")]
     assert {r.doc_id: r.kept for r in score_quality(rows(data, DOCS)).collect()} == {1: False, 2: False, 3: True}
