@@ -124,7 +124,7 @@ def current_zip_profiles(pages: DataFrame, parts: Sequence[str] | None = None) -
 
     ``parts`` names the top-level fields of the profile to keep (default: all),
     so that a job that needs a few values does not shuffle whole profiles."""
-    good, _ = zips.split_valid_pages(zips.profiled_pages(pages))
+    good, _ = zips.split_valid_pages(zips.profiled_pages(pages, distinct=False))
     rows = zip_profile_rows(good)
     if parts is not None:
         kept = [F.col(f"profile.{p}") for p in parts]

@@ -1,7 +1,7 @@
 """ZIP-code profile jobs: topic tables, full nested profiles and rejects.
 
-Every job starts from :func:`zip_hits` - one parse per distinct archived
-page - and then only uses built-in expressions over the ``hits`` map.  Topic
+Every job starts from the ``hits`` map of each parsed page and then only uses
+built-in expressions.  Topic
 columns are written once here and shared by the topic jobs and the profile
 job, so a profile never joins topic tables back together.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import contextlib
 import contextvars
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +49,36 @@ def zip_hits(pages: DataFrame, names=None, only_usable: bool | str = True,
     return parsed.withColumn("zip_code", tx.url_segment(F.col("url")))
 
 
-def parse_distinct(pages: DataFrame, rules, only_usable: bool | str = True) -> DataFrame:
-    """One parsed row per archived record, whatever the size of the archive.
-
-    Copies of a record are parsed too and dropped afterwards by their id, so
-    the shuffle carries the values found and never a page body.  Pages that
-    have ``hits`` are parsed already and only filtered.
-    """
+def parse_pages(pages: DataFrame, rules, only_usable: bool | str = True) -> DataFrame:
+    """One parsed row per archived row, copies of a record included, whatever the
+    size of the archive.  Pages that have ``hits`` are parsed already and only filtered."""
     if "hits" in pages.columns:
         with_html = pages.where("has_html") if only_usable else pages
         return with_html.where("http_status = 200") if only_usable is True else with_html
     df = select_pages(pages, only_usable).withColumn("has_html", tx.non_empty(F.col("html")))
-    return extract_page_hits(df, rules).dropDuplicates(["page_id"])
+    return extract_page_hits(df, rules)
+
+
+def parse_distinct(pages: DataFrame, rules, only_usable: bool | str = True) -> DataFrame:
+    """One parsed row per archived record.
+
+    Copies of a record are parsed too and dropped afterwards by their id, so
+    the shuffle carries the values found and never a page body.
+    """
+    parsed = parse_pages(pages, rules, only_usable)
+    return parsed if "hits" in pages.columns else parsed.dropDuplicates(["page_id"])
+
+
+def page_values(pages: DataFrame, names, values: Sequence[Column | str],
+                only_usable: bool | str = True, label_year: dict | None = None) -> DataFrame:
+    """``page_id`` and ``values`` of each distinct archived ZIP page.
+
+    Copies of a record are dropped after the values are picked, so that only
+    these are shuffled and not everything found on the page.
+    """
+    parsed = parse_pages(pages, zip_rules(names, label_year), only_usable)
+    picked = parsed.withColumn("zip_code", tx.url_segment(F.col("url"))).select("page_id", *values)
+    return picked if "hits" in pages.columns else picked.dropDuplicates(["page_id"])
 
 
 # --- where raw values come from -----------------------------------------------
@@ -130,10 +150,11 @@ def list_parts(name: str) -> dict[str, Column]:
     or ``percent``, plus ``n`` (entries paired) and ``misaligned``."""
     f = ZIP_FIELDS[name]
     if f.shape == "TITLED":
+        # A title without a local value gives no entry, and a missing state value is NULL.
         labels, local, state = hit(name + ".label"), hit(name + ".local"), hit(name + ".state")
-        n = _size(local)
-        return {"label": labels, "value": local, "state": state, "n": n,
-                "misaligned": (_size(labels) < n) | (_size(state) < n)}
+        return {"label": labels, "value": local, "state": state,
+                "n": F.least(_size(labels), _size(local)),
+                "misaligned": (_size(local) < _size(labels)) | (_size(state) < _size(labels))}
     labels, values = hit(name + ".label"), hit(name + ".value")
     n = _size(labels)
     parts = {"label": labels, "value": values, "n": n, "misaligned": _size(values) < n}
@@ -150,12 +171,12 @@ def misaligned(name: str) -> Column:
 
 def list_entries(name: str) -> Column:
     """``array<struct<pos, label, key, raw, ...>>`` of a list block, paired by
-    position; empty when misaligned or absent.  Not yet de-duplicated."""
+    position; empty when absent, or when misaligned and not made of titled
+    charts.  Not yet de-duplicated."""
     if _cols():
         return F.col("e_" + name)
     f = ZIP_FIELDS[name]
     p = list_parts(name)
-    lead = p["value"] if f.shape == "TITLED" else p["label"]
 
     def entry(x, i):
         fields = [i.alias("pos"), F.get(p["label"], i).alias("label"),
@@ -167,7 +188,9 @@ def list_entries(name: str) -> Column:
             fields.append(F.get(p["percent"], i).alias("percent_raw"))
         return F.struct(*fields)
 
-    entries = F.transform(F.coalesce(lead, F.array().cast("array<string>")), entry)
+    entries = F.transform(F.coalesce(p["label"], F.array().cast("array<string>")), entry)
+    if f.shape == "TITLED":
+        return F.filter(entries, lambda x: x["pos"] < p["n"])
     return F.when(p["misaligned"], F.filter(entries, lambda x: F.lit(False))).otherwise(entries)
 
 
@@ -304,234 +327,301 @@ def raw_columns() -> list[Column]:
     return out
 
 
-# --- topic jobs -------------------------------------------------------------------
+# --- topic tables -------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Topic:
+    """What one topic table holds of each page.
+
+    ``rules`` are the extraction rules it needs.  ``values`` gives its columns by name, or
+    ``rows`` an array with one struct per row; ``keys`` tell a page's rows apart.
+    """
+
+    rules: tuple[str, ...]
+    values: Callable[[], dict[str, Column]] | None = None
+    rows: Callable[[], Column] | None = None
+    keys: tuple[str, ...] = ()
+    with_zip: bool = False
+
+    def page_rows(self) -> Column:
+        """All rows of a page as an array of structs."""
+        if self.rows:
+            return self.rows()
+        return F.array(F.struct(*[c.alias(n) for n, c in self.values().items()]))
+
+
+def _values_of(*names: str) -> Topic:
+    return Topic(names, lambda: {n: value(n) for n in names}, with_zip=True)
+
+
+def _present(rows: list[Column]) -> Column:
+    """Those of the row structs whose last field, ``present``, is true, without that field."""
+    return F.transform(F.filter(F.array(*rows), lambda x: x["present"]),
+                       lambda x: x.dropFields("present"))
+
+
+def _listed(name: str, key: str, **fields: str) -> Topic:
+    """A list block as rows of its category ``key`` and of ``fields`` (column = entry field)."""
+    return Topic((name,), keys=(key,), rows=lambda: F.transform(parsed_entries(name), lambda x: F.struct(
+        x["key"].alias(key), *[x[source].alias(column) for column, source in fields.items()])))
+
+
+EDUCATION = ["high_school_higher", "bachelor_higher", "graduate_professional", "unemployed",
+             "mean_travel_time_work"]
+MARITAL = ["never_married", "now_married", "separated", "widowed", "divorced"]
+INCOME_TAX = ["avg_AGI", "salary_wage", "taxable_interest", "ordinary_dividends",
+              "net_capital_gain_loss", "profit_loss_business", "retirement_arrangement",
+              "itemized_deductions", "charity_contributions", "taxes_paid", "earned_income"]
+HOUSEHOLD_PAIRS = ["median_house_condo_value", "household_income", "median_resident_age",
+                   "avg_household_size", "family_households", "unmarried_partner_households",
+                   "residents_below_poverty", "residents_below_50_poverty",
+                   "rooms_houses_condos", "rooms_apts"]
+HOUSEHOLD_SINGLE = ["food_stamps_received", "food_stamps_not_received", "had_birth",
+                    "had_no_birth", "housing_units", "houses_wo_mortgage",
+                    "owner_cost_with_mortgage", "owner_cost_without_mortgage"]
+SCHOOL_LEVELS = [("elementary_middle_school", "school_elementary_middle"),
+                 ("high_school", "school_high_school"), ("colleges", "school_colleges")]
+
+
+def _housing() -> dict[str, Column]:
+    local, state = pair_value("renters")
+    return {"houses_condos": value("houses_condos"), "renter_apts": value("renter_apts"),
+            "zipcode_renters": local, "state_renters": state}
+
+
+def _property_taxes() -> dict[str, Column]:
+    lp, sp = pair_value("property_taxes")
+    w, wo = compound("housing_w_mort"), compound("housing_wo_mort")
+    return {
+        "zip_housing_per": lp["percent"], "zip_housing_num": lp["money"].cast("bigint"),
+        "state_housing_per": sp["percent"], "state_housing_num": sp["money"].cast("bigint"),
+        "housing_w_mort_num": w["money"].cast("bigint"), "housing_w_mort_per": w["percent"],
+        "housing_wo_mort_num": wo["money"].cast("bigint"), "housing_wo_mort_per": wo["percent"],
+    }
+
+
+def _income_tax_struct(name: str) -> Column:
+    local, state = pair_raw(name)
+    signed = ZIP_FIELDS[name].fmt == "signed"
+    if signed:
+        (lm, ls), (sm, ss) = tx.signed_money(local), tx.signed_money(state)
+    else:
+        lm, sm = tx.parse_money(local), tx.parse_money(state)
+        ls = ss = F.lit(None).cast("string")
+    return F.struct(F.lit(name).alias("measure"), lm.alias("zip"), sm.alias("state"),
+                    ls.alias("zip_sign"), ss.alias("state_sign"),
+                    (local.isNotNull() | state.isNotNull()).alias("present"))
+
+
+def _households() -> Column:
+    rows = []
+    for n in HOUSEHOLD_PAIRS:
+        (lr, sr), (lv, sv) = pair_raw(n), pair_value(n)
+        rows.append(F.struct(F.lit(n).alias("measure"), lv.cast("double").alias("zip"),
+                             sv.cast("double").alias("state"),
+                             (lr.isNotNull() | sr.isNotNull()).alias("present")))
+    for n in HOUSEHOLD_SINGLE:
+        rows.append(F.struct(F.lit(n).alias("measure"), value(n).cast("double").alias("zip"),
+                             F.lit(None).cast("double").alias("state"),
+                             raw(n).isNotNull().alias("present")))
+    return _present(rows)
+
+
+def _notable_places() -> Column:
+    return F.flatten(F.transform(notable_entries(), lambda g: F.transform(
+        g["names"], lambda name, i: F.struct(g["category"].alias("category"), i.alias("pos"), name.alias("name")))))
 
-def _topic(pages: DataFrame, names, cols: dict[str, Column], with_zip=True) -> DataFrame:
-    h = zip_hits(pages, names)
-    keys = ["page_id", "zip_code"] if with_zip else ["page_id"]
-    return h.select(*keys, *[c.alias(k) for k, c in cols.items()])
+
+def _schools() -> Column:
+    rows = []
+    for level, prefix in SCHOOL_LEVELS:
+        num_raw = raw(prefix + "_number")
+        lr, sr = pair_raw(prefix + "_pct")
+        lv, sv = pair_value(prefix + "_pct")
+        rows.append(F.struct(F.lit(level).alias("level"), value(prefix + "_number").alias("number"),
+                             lv.alias("zip_percent"), sv.alias("state_percent"),
+                             (num_raw.isNotNull() | lr.isNotNull() | sr.isNotNull()).alias("present")))
+    return _present(rows)
+
+
+TOPICS: dict[str, Topic] = {
+    "geography": Topic(("header",), lambda: geography_cols(), with_zip=True),
+    "nearest_locations": Topic(("header",), rows=lambda: nearest_locations(), keys=("pos",)),
+    "neighbors": Topic(("nearest_zips",), keys=("pos",), with_zip=True, rows=lambda: F.transform(
+        nearest_zips(), lambda x, i: F.struct(i.alias("pos"), x.alias("neighbor")))),
+    "cost_of_living": _values_of("cost_of_living"),
+    "population": Topic(("population_2016", "population_2010", "population_2000"), with_zip=True,
+                        values=lambda: {f"y{y}": value(f"population_{y}") for y in (2016, 2010, 2000)}),
+    "population_by_sex": _values_of("males", "females"),
+    "education": _values_of(*EDUCATION),
+    "marital_status": _values_of(*MARITAL),
+    "density": _values_of("land_area", "water_area", "population_density"),
+    "housing": Topic(("houses_condos", "renter_apts", "renters"), _housing, with_zip=True),
+    "mean_prices": _listed("mean_price", "dwelling", zip="value", state="state"),
+    "races": _listed("races", "race", count="value"),
+    "property_taxes": Topic(("property_taxes", "housing_w_mort", "housing_wo_mort"), _property_taxes,
+                            with_zip=True),
+    "income_taxes": Topic(tuple(INCOME_TAX), keys=("measure",),
+                          rows=lambda: _present([_income_tax_struct(n) for n in INCOME_TAX])),
+    "households": Topic((*HOUSEHOLD_PAIRS, *HOUSEHOLD_SINGLE), rows=_households, keys=("measure",)),
+    "income_distribution": _listed("income", "bracket", households="value"),
+    "transportation": _listed("transportation", "means", number="value", percent="percent"),
+    "travel_time": _listed("travel_time", "bracket", commuters="value"),
+    "unemployment": _values_of("unemployment"),
+    "working_in_county": _values_of("residents_working_in_county"),
+    "notable_locations": Topic(("notable",), rows=_notable_places, keys=("category", "pos")),
+    "occupation_earnings": _listed("occupation", "occupation", earnings="value"),
+    "accidents": _listed("accidents", "statistic", count="value"),
+    "school_enrollment": Topic(tuple(p + s for _, p in SCHOOL_LEVELS for s in ("_number", "_pct")),
+                               rows=_schools, keys=("level",)),
+    "heating_fuel": _listed("heating_fuel", "fuel", percent="value"),
+}
+
+
+def topic_table(pages: DataFrame, name: str, label_year: dict | None = None) -> DataFrame:
+    """The table of one topic: page_id, zip_code for some topics, and the topic's columns."""
+    topic = TOPICS[name]
+    keys = ["zip_code"] if topic.with_zip else []
+    if topic.rows:
+        found = page_values(pages, topic.rules, [*keys, topic.rows().alias("_rows")], label_year=label_year)
+        return found.select("page_id", *keys, F.inline("_rows"))
+    return page_values(pages, topic.rules, [*keys, *[c.alias(n) for n, c in topic.values().items()]],
+                       label_year=label_year)
+
+
+def page_topics(pages: DataFrame) -> DataFrame:
+    """All topics of each distinct usable page: page_id, zip_code and, named after each topic,
+    an array of its rows.  One parse serves all."""
+    raws = parse_pages(pages, zip_rules()).select("page_id", tx.url_segment(F.col("url")).alias("zip_code"),
+                                                  *raw_columns())
+    with from_columns():
+        found = raws.select("page_id", "zip_code", *[t.page_rows().alias(n) for n, t in TOPICS.items()])
+    return found.dropDuplicates(["page_id"])
 
 
 def zip_geography(pages: DataFrame) -> DataFrame:
     """State, county name and county URL from the page's header links."""
-    return _topic(pages, ["header"], geography_cols())
+    return topic_table(pages, "geography")
 
 
 def zip_nearest_locations(pages: DataFrame) -> DataFrame:
     """Nearby places in the page header with their proximity percent."""
-    h = zip_hits(pages, ["header"])
-    return (h.select("page_id", F.inline(nearest_locations()))
-            .select("page_id", "pos", "name", "url", "proximity"))
+    return topic_table(pages, "nearest_locations")
 
 
 def zip_neighbors(pages: DataFrame) -> DataFrame:
     """Ordered edges from each page's ZIP to the ZIP codes it lists as nearest."""
-    h = zip_hits(pages, ["nearest_zips"])
-    return h.select("page_id", "zip_code",
-                    F.posexplode(hit("nearest_zips.text")).alias("pos", "neighbor"))
+    return topic_table(pages, "neighbors")
 
 
 def zip_cost_of_living(pages: DataFrame, label_year: dict | None = None) -> DataFrame:
     """Cost-of-living index (the label year is a parameter)."""
-    h = zip_hits(pages, ["cost_of_living"], label_year=label_year)
-    return h.select("page_id", "zip_code", value("cost_of_living").alias("cost_of_living"))
+    return topic_table(pages, "cost_of_living", label_year)
 
 
 def zip_population(pages: DataFrame) -> DataFrame:
     """Population counts in 2016, 2010 and 2000."""
-    return _topic(pages, ["population_2016", "population_2010", "population_2000"], {
-        "y2016": value("population_2016"), "y2010": value("population_2010"),
-        "y2000": value("population_2000")})
+    return topic_table(pages, "population")
 
 
 def zip_population_by_sex(pages: DataFrame) -> DataFrame:
     """Male and female head counts."""
-    return _topic(pages, ["males", "females"], {"males": value("males"), "females": value("females")})
-
-
-EDUCATION = ["high_school_higher", "bachelor_higher", "graduate_professional", "unemployed",
-             "mean_travel_time_work"]
-MARITAL = ["never_married", "now_married", "separated", "widowed", "divorced"]
+    return topic_table(pages, "population_by_sex")
 
 
 def zip_education(pages: DataFrame) -> DataFrame:
     """Education, unemployment and commute figures for residents aged 25 and over."""
-    return _topic(pages, EDUCATION, {n: value(n) for n in EDUCATION})
+    return topic_table(pages, "education")
 
 
 def zip_marital_status(pages: DataFrame) -> DataFrame:
     """Marital-status shares for residents aged 15 and over."""
-    return _topic(pages, MARITAL, {n: value(n) for n in MARITAL})
+    return topic_table(pages, "marital_status")
 
 
 def zip_density(pages: DataFrame) -> DataFrame:
     """Land area, water area and population density."""
-    names = ["land_area", "water_area", "population_density"]
-    return _topic(pages, names, {n: value(n) for n in names})
+    return topic_table(pages, "density")
 
 
 def zip_housing(pages: DataFrame) -> DataFrame:
     """Houses, rented apartments and renter share, locally and statewide."""
-    local, state = pair_value("renters")
-    return _topic(pages, ["houses_condos", "renter_apts", "renters"], {
-        "houses_condos": value("houses_condos"), "renter_apts": value("renter_apts"),
-        "zipcode_renters": local, "state_renters": state})
+    return topic_table(pages, "housing")
 
 
 def zip_unemployment(pages: DataFrame) -> DataFrame:
     """Unemployment percent."""
-    return _topic(pages, ["unemployment"], {"unemployment": value("unemployment")})
+    return topic_table(pages, "unemployment")
 
 
 def zip_working_in_county(pages: DataFrame) -> DataFrame:
     """Share of residents who live and work in the same county."""
-    return _topic(pages, ["residents_working_in_county"],
-                  {"residents_working_in_county": value("residents_working_in_county")})
-
-
-def _property_tax_cols() -> dict[str, Column]:
-    lp, sp = pair_value("property_taxes")
-    w, wo = compound("housing_w_mort"), compound("housing_wo_mort")
-    return {
-        "zip_housing_per": lp["percent"], "zip_housing_num": lp["money"].cast("bigint"),
-        "state_housing_per": sp["percent"], "state_housing_num": sp["money"].cast("bigint"),
-        "housing_w_mort_num": w["money"].cast("bigint"), "housing_w_mort_per": w["percent"],
-        "housing_wo_mort_num": wo["money"].cast("bigint"), "housing_wo_mort_per": wo["percent"],
-    }
+    return topic_table(pages, "working_in_county")
 
 
 def zip_property_taxes(pages: DataFrame) -> DataFrame:
     """Real-estate tax rates and amounts, local, state and by mortgage status."""
-    return _topic(pages, ["property_taxes", "housing_w_mort", "housing_wo_mort"],
-                  _property_tax_cols())
-
-
-INCOME_TAX = ["avg_AGI", "salary_wage", "taxable_interest", "ordinary_dividends",
-              "net_capital_gain_loss", "profit_loss_business", "retirement_arrangement",
-              "itemized_deductions", "charity_contributions", "taxes_paid", "earned_income"]
-
-
-def _income_tax_struct(name: str) -> Column:
-    local, state = pair_raw(name)
-    signed = ZIP_FIELDS[name].fmt == "signed"
-    if signed:
-        (lm, ls), (sm, ss) = tx.signed_money(local), tx.signed_money(state)
-    else:
-        lm, sm = tx.parse_money(local), tx.parse_money(state)
-        ls = ss = F.lit(None).cast("string")
-    return F.struct(F.lit(name).alias("measure"), lm.alias("zip"), sm.alias("state"),
-                    ls.alias("zip_sign"), ss.alias("state_sign"),
-                    (local.isNotNull() | state.isNotNull()).alias("present"))
+    return topic_table(pages, "property_taxes")
 
 
 def zip_income_taxes(pages: DataFrame) -> DataFrame:
     """Eleven tax-return measures, local and state, with signs where they can be negative."""
-    h = zip_hits(pages, INCOME_TAX)
-    rows = F.array(*[_income_tax_struct(n) for n in INCOME_TAX])
-    return (h.select("page_id", F.inline(F.filter(rows, lambda x: x["present"])))
-            .drop("present"))
-
-
-HOUSEHOLD_PAIRS = ["median_house_condo_value", "household_income", "median_resident_age",
-                   "avg_household_size", "family_households", "unmarried_partner_households",
-                   "residents_below_poverty", "residents_below_50_poverty",
-                   "rooms_houses_condos", "rooms_apts"]
-HOUSEHOLD_SINGLE = ["food_stamps_received", "food_stamps_not_received", "had_birth",
-                    "had_no_birth", "housing_units", "houses_wo_mortgage",
-                    "owner_cost_with_mortgage", "owner_cost_without_mortgage"]
+    return topic_table(pages, "income_taxes")
 
 
 def zip_households(pages: DataFrame) -> DataFrame:
     """Household comparisons (local and state) and single household figures, long form."""
-    h = zip_hits(pages, HOUSEHOLD_PAIRS + HOUSEHOLD_SINGLE)
-    rows = []
-    for n in HOUSEHOLD_PAIRS:
-        (lr, sr), (lv, sv) = pair_raw(n), pair_value(n)
-        rows.append(F.struct(F.lit(n).alias("measure"), lv.cast("double").alias("zip"),
-                             sv.cast("double").alias("state"),
-                             (lr.isNotNull() | sr.isNotNull()).alias("present")))
-    for n in HOUSEHOLD_SINGLE:
-        rows.append(F.struct(F.lit(n).alias("measure"), value(n).cast("double").alias("zip"),
-                             F.lit(None).cast("double").alias("state"),
-                             raw(n).isNotNull().alias("present")))
-    return (h.select("page_id", F.inline(F.filter(F.array(*rows), lambda x: x["present"])))
-            .drop("present"))
-
-
-def _list_topic(pages: DataFrame, name: str, key_col: str, cols) -> DataFrame:
-    h = zip_hits(pages, [name])
-    ents = parsed_entries(name)
-    return (h.select("page_id", F.explode(ents).alias("e"))
-            .select("page_id", F.col("e.key").alias(key_col),
-                    *[F.col("e." + src).alias(dst) for src, dst in cols]))
+    return topic_table(pages, "households")
 
 
 def zip_mean_prices(pages: DataFrame) -> DataFrame:
     """Local and state mean price per dwelling type."""
-    return _list_topic(pages, "mean_price", "dwelling", [("value", "zip"), ("state", "state")])
+    return topic_table(pages, "mean_prices")
 
 
 def zip_races(pages: DataFrame) -> DataFrame:
     """Head count per race."""
-    return _list_topic(pages, "races", "race", [("value", "count")])
+    return topic_table(pages, "races")
 
 
 def zip_income_distribution(pages: DataFrame) -> DataFrame:
     """Households per income bracket."""
-    return _list_topic(pages, "income", "bracket", [("value", "households")])
+    return topic_table(pages, "income_distribution")
 
 
 def zip_transportation(pages: DataFrame) -> DataFrame:
     """Commuters per means of transport, count and percent."""
-    return _list_topic(pages, "transportation", "means", [("value", "number"), ("percent", "percent")])
+    return topic_table(pages, "transportation")
 
 
 def zip_travel_time(pages: DataFrame) -> DataFrame:
     """Commuters per commute-time bracket."""
-    return _list_topic(pages, "travel_time", "bracket", [("value", "commuters")])
+    return topic_table(pages, "travel_time")
 
 
 def zip_occupation_earnings(pages: DataFrame) -> DataFrame:
     """Median earnings per occupation."""
-    return _list_topic(pages, "occupation", "occupation", [("value", "earnings")])
+    return topic_table(pages, "occupation_earnings")
 
 
 def zip_accidents(pages: DataFrame) -> DataFrame:
     """Fatal-accident statistics."""
-    return _list_topic(pages, "accidents", "statistic", [("value", "count")])
+    return topic_table(pages, "accidents")
 
 
 def zip_heating_fuel(pages: DataFrame) -> DataFrame:
     """Share of houses per heating fuel."""
-    return _list_topic(pages, "heating_fuel", "fuel", [("value", "percent")])
+    return topic_table(pages, "heating_fuel")
 
 
 def zip_notable_locations(pages: DataFrame) -> DataFrame:
     """Notable places by category, in page order."""
-    h = zip_hits(pages, ["notable"])
-    return (h.select("page_id", F.explode(notable_entries()).alias("g"))
-            .select("page_id", F.col("g.category").alias("category"),
-                    F.posexplode("g.names").alias("pos", "name")))
-
-
-SCHOOL_LEVELS = [("elementary_middle_school", "school_elementary_middle"),
-                 ("high_school", "school_high_school"), ("colleges", "school_colleges")]
+    return topic_table(pages, "notable_locations")
 
 
 def zip_school_enrollment(pages: DataFrame) -> DataFrame:
     """Private-school enrolment at three levels: count and local and state percent."""
-    names = [p + s for _, p in SCHOOL_LEVELS for s in ("_number", "_pct")]
-    h = zip_hits(pages, names)
-    rows = []
-    for level, prefix in SCHOOL_LEVELS:
-        num_raw = raw(prefix + "_number")
-        lr, sr = pair_raw(prefix + "_pct")
-        lv, sv = pair_value(prefix + "_pct")
-        rows.append(F.struct(F.lit(level).alias("level"), value(prefix + "_number").alias("number"),
-                             lv.alias("zip_percent"), sv.alias("state_percent"),
-                             (num_raw.isNotNull() | lr.isNotNull() | sr.isNotNull()).alias("present")))
-    return (h.select("page_id", F.inline(F.filter(F.array(*rows), lambda x: x["present"])))
-            .drop("present"))
+    return topic_table(pages, "school_enrollment")
 
 
 # --- the full profile --------------------------------------------------------------
@@ -681,7 +771,9 @@ def _list_errors(f) -> list[Column]:
         checks.append(("percent_raw", "percent"))
     out = [_err(misaligned(f.name), f.name, "misaligned")]
     for col, fmt in checks:
-        bad = F.filter(ents, lambda x: tx.parse(fmt, x[col]).isNull())
+        # An absent state value is no malformed one; the block counts as misaligned.
+        given = (lambda x: x[col].isNotNull()) if col == "state_raw" else (lambda x: F.lit(True))
+        bad = F.filter(ents, lambda x: given(x) & tx.parse(fmt, x[col]).isNull())
         out.append(_err(F.size(bad) > 0, f.name, "malformed", F.get(bad, 0)[col]))
     return out
 
@@ -724,14 +816,18 @@ def validation_errors() -> Column:
     return finish_errors(error_candidates())
 
 
-def profiled_pages(pages: DataFrame, only_usable: bool = True) -> DataFrame:
+def profiled_pages(pages: DataFrame, only_usable: bool = True, distinct: bool = True) -> DataFrame:
     """Parsed pages with ``errors`` and nested ``profile``; the input of
-    profile, reject and load jobs.  Narrow apart from the page-id de-dup.
+    profile, reject and load jobs.
+
+    Without ``distinct``, copies of a record stay, and no shuffle is needed: for
+    jobs that keep one page per place, or drop copies after picking few columns.
 
     Built in three projections (raw values, then checks and profile, then
     folded errors) so that array functions refer to computed columns."""
     meta = ["page_id", "url", "zip_code", "fetched_at", "archived_at", "http_status"]
-    h = zip_hits(pages, None, only_usable=only_usable)
+    h = (zip_hits(pages, None, only_usable=only_usable) if distinct else
+         parse_pages(pages, zip_rules(), only_usable).withColumn("zip_code", tx.url_segment(F.col("url"))))
     raws = h.select(*meta, "has_html", *raw_columns())
     with from_columns():
         checked = raws.select(*meta, "has_html", error_candidates().alias("_errors"),
@@ -749,8 +845,9 @@ def split_valid_pages(profiled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Every ZIP page failing validation, with each failing field and reason."""
-    prof = profiled_pages(pages, only_usable=False)
-    return split_valid_pages(prof)[1].select("page_id", "url", "field", "reason", "raw")
+    prof = profiled_pages(pages, only_usable=False, distinct=False)
+    failed = prof.where(F.size("errors") > 0).select("page_id", "url", "errors").dropDuplicates(["page_id"])
+    return failed.select("page_id", "url", F.inline("errors"))
 
 
 def flatten_scalars(df: DataFrame, col: str, prefix: str = "", lists: bool = False) -> list[Column]:
@@ -779,5 +876,6 @@ def flatten_scalars(df: DataFrame, col: str, prefix: str = "", lists: bool = Fal
 
 def zip_profiles(pages: DataFrame) -> DataFrame:
     """One validated profile per usable page, flattened to its scalar fields."""
-    good, _ = split_valid_pages(profiled_pages(pages))
-    return good.select("page_id", "zip_code", "fetched_at", *flatten_scalars(good, "profile"))
+    good, _ = split_valid_pages(profiled_pages(pages, distinct=False))
+    flat = good.select("page_id", "zip_code", "fetched_at", *flatten_scalars(good, "profile"))
+    return flat.dropDuplicates(["page_id"])

@@ -49,9 +49,9 @@ def expected(html):
             out["transportation"][_plain(lab)] = _count(val)
     titles, local = h.get("mean_price.label", []), h.get("mean_price.local", [])
     state = h.get("mean_price.state", [])
-    if len(titles) >= len(local) and len(state) >= len(local):
-        for lab, val, st in zip(titles, local, state):
-            out["mean_price"][_price(lab)] = (_money(val), _money(st))
+    # A price stays when the page lacks the state's.
+    for i, (lab, val) in enumerate(zip(titles, local)):
+        out["mean_price"][_price(lab)] = (_money(val), _money(state[i]) if i < len(state) else None)
     return out
 
 
