@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoprofile.plans import analysis, archive, counties, extraction, loads, model, seeds, zips
+from geoprofile.plans import (analysis, archive, counties, extraction, loads, model, seeds, topics,
+                               zips)
 from geoprofile.sources.storage import run_folder
 from geoprofile.sources.tables import read_table
 
@@ -327,3 +328,10 @@ def reject_trends(spark, base):
 
 def zip_profile_changes(spark, base):
     return analysis.zip_profile_changes(_t(spark, base, "zip_pages"))
+
+
+def zip_topic_load(spark, base, out=None):
+    """Load all ZIP topic tables into the folder ``out`` (default: a new one), merged over
+    earlier loads there, and list their values."""
+    tables = topics.load_zip_topics(_t(spark, base, "zip_pages"), out or run_folder(spark, "zip_topic_load"))
+    return topics.topic_values(tables)

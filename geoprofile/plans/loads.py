@@ -7,9 +7,10 @@ fetch time (ties: larger page_id) wins, whatever order the pages arrive in.
 Running a load again over the same or an overlapping archive therefore
 yields the same table.
 
-The current table is a folder of numbered versions (``v000001``, ...); a
-merge reads the newest finished version and writes the next one, so a
-failed or interrupted load never leaves a half-written table behind.
+The current table is split into buckets by a hash of the place, and a merge
+rewrites only those that new pages fall into (see
+:mod:`geoprofile.sources.buckets`).  A failed or interrupted load leaves the
+table as it was.
 Parsed pages are written once, split into accepted and rejected partitions;
 the profile store, the quarantine and the merge all read that table, which
 cuts the lineage (an executor lost later does not force a re-parse) and
@@ -27,36 +28,7 @@ from pyspark.sql import functions as F
 
 from geoprofile.plans import counties, zips
 from geoprofile.plans.seeds import county_seed_load, seed_zips
-from geoprofile.sources.storage import is_table, list_dirs
-
-VERSION_PREFIX = "v"
-
-
-# --- versioned tables ------------------------------------------------------------
-
-def versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Finished versions of a table, oldest first."""
-    names = [d for d in list_dirs(spark, table_dir)
-             if d.startswith(VERSION_PREFIX) and d[1:].isdigit()]
-    return [d for d in names if is_table(spark, os.path.join(table_dir, d))]
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest finished version of a table, or None."""
-    vs = versions(spark, table_dir)
-    return spark.read.parquet(os.path.join(table_dir, vs[-1])) if vs else None
-
-
-def write_version(df: DataFrame, table_dir: str, number: int | None = None) -> str:
-    """Write ``df`` as version ``number`` (default: the next one)."""
-    spark = df.sparkSession
-    if number is None:
-        vs = versions(spark, table_dir)
-        number = int(vs[-1][1:]) + 1 if vs else 1
-    path = os.path.join(table_dir, f"{VERSION_PREFIX}{number:09d}")
-    df.write.mode("overwrite").parquet(path)
-    return path
-
+from geoprofile.sources.buckets import BucketedTable
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep the row with the latest ``fetched_at`` (then larger ``page_id``)
@@ -67,19 +39,9 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(best.alias("_b")).select(key, "_b.*")
 
 
-def merge_current(new_rows: DataFrame, table_dir: str, key: str,
-                  number: int | None = None) -> DataFrame:
-    """Merge candidate rows into the current table; returns the new version."""
-    spark = new_rows.sparkSession
-    old = None
-    vs = versions(spark, table_dir)
-    if number is not None:
-        vs = [v for v in vs if int(v[1:]) < number]
-    if vs:
-        old = spark.read.parquet(os.path.join(table_dir, vs[-1]))
-    merged = new_rows if old is None else old.unionByName(new_rows)
-    path = write_version(latest_per_key(merged, key), table_dir, number)
-    return spark.read.parquet(path)
+def latest_profiles(spark: SparkSession, out_dir: str, key: str) -> BucketedTable:
+    """The current table of a load or stream folder, one row per ``key``."""
+    return BucketedTable(spark, os.path.join(out_dir, "current"), key)
 
 
 def store_profiled(profiled: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +104,7 @@ def load_zip_profiles(postal: DataFrame, pages: DataFrame, out_dir: str,
     ``out_dir`` holds ``profiles/`` (every parsed page with its errors and
     nested profile, in partitions ``status=accepted`` and ``status=rejected``),
     ``quarantine/`` (url, field, reason, raw of every rejected page),
-    ``current/`` (versioned, one row per seeded ZIP) and ``missing/`` (seeds
+    ``current/`` (one row per seeded ZIP) and ``missing/`` (seeds
     without a passing page).  Returns the tables as DataFrames.
     """
     spark = pages.sparkSession
@@ -152,7 +114,8 @@ def load_zip_profiles(postal: DataFrame, pages: DataFrame, out_dir: str,
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
     seeds = seed_zips(postal)
     candidates = zip_profile_rows(good).join(seeds, "zip_code", "left_semi")
-    current = merge_current(candidates, os.path.join(out_dir, "current"), "zip_code")
+    current = latest_profiles(spark, out_dir, "zip_code").merge(
+        candidates, lambda rows: latest_per_key(rows, "zip_code"))
     missing = seeds.join(current.select("zip_code"), "zip_code", "left_anti")
     missing.write.mode("overwrite").parquet(os.path.join(out_dir, "missing", run_id))
     return {"current": current,
@@ -195,7 +158,8 @@ def load_county_profiles(lines: DataFrame, county_pages: DataFrame, out_dir: str
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", run_id))
     listed = county_seed_load(lines).select(F.col("stem").alias("county_name"))
     candidates = county_profile_rows(good).join(listed, "county_name", "left_semi")
-    current = merge_current(candidates, os.path.join(out_dir, "current"), "county_name")
+    current = latest_profiles(spark, out_dir, "county_name").merge(
+        candidates, lambda rows: latest_per_key(rows, "county_name"))
     missing = listed.join(current.select("county_name"), "county_name", "left_anti")
     missing.write.mode("overwrite").parquet(os.path.join(out_dir, "missing", run_id))
     return {"current": current,

@@ -36,26 +36,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a Parquet table written by a finished job."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def cut_lineage(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 
