@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoprofile.plans import (analysis, archive, counties, extraction, loads, model, seeds, topics,
-                               zips)
+from geoprofile.plans import (analysis, archive, catchments, counties, extraction, fetch_list, figures,
+                              loads, model, newest, seeds, topics, zips)
 from geoprofile.sources.storage import run_folder
 from geoprofile.sources.tables import read_table
 
@@ -263,11 +263,11 @@ def _zip_current(spark, base, *parts):
 
 
 def zip_feature_rows(spark, base):
-    postal = _t(spark, base, "postal_codes")
-    zip_current = zip_profile_load(spark, base)
-    county_current = county_profile_load(spark, base)
-    return analysis.zip_feature_rows(seeds.postal_seed_load(postal), zip_current,
-                                     _t(spark, base, "crime_rows"), county_current)
+    listed = seeds.county_seed_load(_t(spark, base, "county_lines")).select(F.col("stem").alias("county_name"))
+    county_current = loads.current_county_profiles(_t(spark, base, "county_pages"))
+    return analysis.zip_feature_rows(seeds.postal_seed_load(_t(spark, base, "postal_codes")),
+                                     _zip_current(spark, base), _t(spark, base, "crime_rows"),
+                                     county_current.join(listed, "county_name", "left_semi"))
 
 
 def county_rollup_from_zips(spark, base):
@@ -335,3 +335,42 @@ def zip_topic_load(spark, base, out=None):
     earlier loads there, and list their values."""
     tables = topics.load_zip_topics(_t(spark, base, "zip_pages"), out or run_folder(spark, "zip_topic_load"))
     return topics.topic_values(tables)
+
+
+def zip_figures_filled(spark, base):
+    return newest.zip_figures_filled(_t(spark, base, "postal_codes"), _t(spark, base, "zip_pages"),
+                                     _t(spark, base, "county_pages"))
+
+
+def zip_yearly_figures(spark, base):
+    return newest.zip_yearly_figures(_t(spark, base, "zip_pages"))
+
+
+def next_fetch_list(spark, base):
+    return fetch_list.next_fetch_list(*[_t(spark, base, t) for t in (
+        "postal_codes", "county_lines", "zip_pages", "county_pages")])
+
+
+def _location_features(spark, base):
+    return catchments.location_features(_t(spark, base, "postal_codes"), _zip_current(spark, base),
+                                        _t(spark, base, "crime_rows"))
+
+
+def zip_catchments(spark, base):
+    return catchments.zip_catchments(_location_features(spark, base))
+
+
+def metro_areas(spark, base):
+    return catchments.metro_areas(_location_features(spark, base))
+
+
+def zip_segments(spark, base):
+    return figures.zip_segments(figures.current_figures(_t(spark, base, "zip_pages")))
+
+
+def figure_correlations(spark, base):
+    return figures.figure_correlations(figures.current_figures(_t(spark, base, "zip_pages"), _t(spark, base, "crime_rows")))
+
+
+def location_variance(spark, base):
+    return figures.location_variance(figures.current_figures(_t(spark, base, "zip_pages"), _t(spark, base, "crime_rows")))

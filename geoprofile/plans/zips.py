@@ -816,23 +816,26 @@ def validation_errors() -> Column:
     return finish_errors(error_candidates())
 
 
-def profiled_pages(pages: DataFrame, only_usable: bool = True, distinct: bool = True) -> DataFrame:
+def profiled_pages(pages: DataFrame, only_usable: bool = True, distinct: bool = True,
+                   extra: Sequence[Column] = ()) -> DataFrame:
     """Parsed pages with ``errors`` and nested ``profile``; the input of
     profile, reject and load jobs.
 
     Without ``distinct``, copies of a record stay, and no shuffle is needed: for
     jobs that keep one page per place, or drop copies after picking few columns.
+    ``extra`` columns over the ``hits`` map are kept beside the profile.
 
     Built in three projections (raw values, then checks and profile, then
     folded errors) so that array functions refer to computed columns."""
     meta = ["page_id", "url", "zip_code", "fetched_at", "archived_at", "http_status"]
     h = (zip_hits(pages, None, only_usable=only_usable) if distinct else
          parse_pages(pages, zip_rules(), only_usable).withColumn("zip_code", tx.url_segment(F.col("url"))))
-    raws = h.select(*meta, "has_html", *raw_columns())
+    raws = h.select(*meta, "has_html", *extra, *raw_columns())
+    kept = raws.columns[len(meta) + 1:len(meta) + 1 + len(extra)]
     with from_columns():
-        checked = raws.select(*meta, "has_html", error_candidates().alias("_errors"),
+        checked = raws.select(*meta, "has_html", *kept, error_candidates().alias("_errors"),
                               profile_struct().alias("profile"))
-    return checked.select(*meta, finish_errors(F.col("_errors")).alias("errors"), "profile")
+    return checked.select(*meta, *kept, finish_errors(F.col("_errors")).alias("errors"), "profile")
 
 
 def split_valid_pages(profiled: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,3 +50,14 @@ def cut_lineage(df):
     out = df.checkpoint()
     df.unpersist()
     return out
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so the work before them runs once and a
+    lost executor doesn't cause it to run again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
