@@ -143,8 +143,9 @@ def county_profile_rows(good: DataFrame) -> DataFrame:
 
 
 def current_county_profiles(county_pages: DataFrame) -> DataFrame:
+    """Current summary columns of every county with a validating page (no list filter)."""
     good, _ = counties.split_valid_pages(counties.profiled_pages(county_pages))
-    return latest_per_key(county_profile_rows(good), "county_name")
+    return latest_per_key(county_profile_rows(good).drop("profile"), "county_name")
 
 
 def load_county_profiles(lines: DataFrame, county_pages: DataFrame, out_dir: str,
