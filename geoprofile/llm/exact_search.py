@@ -6,7 +6,8 @@ allowing for length. A segment's mean and deviation bound the distance from
 below: over n components it is at least n times the squared differences of the
 means and of the deviations. Vectors are first compared over few long segments,
 then over more and shorter ones; only rows that may still beat the current k-th
-best get their exact product. No row is lost.
+best get their exact product. Rows with similar statistics lie in one cell, and a
+query skips cells whose statistics rule out a better product. No row is lost.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoprofile.llm.staging import table
-from geoprofile.llm.vectors import best_per_query, distinct_ids, matrix, search_blocks, usable
+from geoprofile.llm.vectors import matrix, search_cells, usable
 
 TOP = 5
 SCALE = 256
 #: Numbers of segments, coarse to fine.
 LEVELS = (1, 4, 16)
-BLOCK_ROWS, CHUNK_ROWS = 16_384, 1024
+CHUNK_ROWS = 1024
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -37,6 +38,18 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+def cell_key(vectors: np.ndarray) -> np.ndarray:
+    """Statistics of the middle level, by which rows are dealt into cells; narrow vectors are filled up with zeros."""
+    statistics = segment_statistics(vectors, LEVELS[1])
+    return np.pad(statistics, ((0, 0), (0, 2 * LEVELS[1] - statistics.shape[1])))
+
+
+def may_beat(query: np.ndarray, bound: float, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Boxes of statistics that may hold a row whose product reaches the bound."""
+    most = np.maximum(lows * query, highs * query).sum(axis=1)
+    return most + np.abs(most) * 1e-9 + 1e-6 >= bound
+
+
 def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Exact integer products of each query with its row or with all rows."""
     largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
@@ -48,20 +61,20 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     found: list[tuple[np.ndarray, ...]] = []
     if len(queries) and len(rows):
-        queries, rows = distinct_ids(queries), distinct_ids(rows)
         ids, vectors = rows.vec_id.to_numpy(), matrix(rows.vector)
         asked = matrix(queries.vector)
         chunks = range(0, len(ids), CHUNK_ROWS)
         levels = [(segment_statistics(asked, n), segment_statistics(vectors, n)) for n in LEVELS]
-        for q, query_id in enumerate(queries.vec_id):
+        for q, (query_id, known) in enumerate(zip(queries.vec_id, queries.bound, strict=True)):
             best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
             for start in chunks:
                 left = np.arange(start, min(start + CHUNK_ROWS, len(ids)))
-                if len(best) == TOP:
+                least = max(best[-1] if len(best) == TOP else -np.inf, -np.inf if pd.isna(known) else known)
+                if least > -np.inf:
                     for of_query, of_rows in levels:
                         bound = of_rows[left] @ of_query[q]
                         # The slack covers rounding in the statistics.
-                        left = left[bound * (1 + 1e-9) + 1e-6 >= best[-1]]
+                        left = left[bound + np.abs(bound) * 1e-9 + 1e-6 >= least]
                 left = left[ids[left] != query_id]
                 if not len(left):
                     continue
@@ -86,8 +99,8 @@ def top_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_id",
     same width; empty ones are left out.
     """
     rows = usable(vectors, id_col, vector_col).where("width > 0").withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x * SCALE).cast("double")))
-    return best_per_query(search_blocks(rows, is_query, BLOCK_ROWS, _search, "long"), TOP, smallest=False)
+        "vector", F.transform("vector", lambda x: F.floor(x.cast("double") * SCALE).cast("double")))
+    return search_cells(rows, is_query, cell_key, may_beat, _search, TOP, False, "long")
 
 
 def embedding_products(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:

@@ -100,6 +100,27 @@ TEMPLATES = {
     "Zlib": (
         "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
         "held liable for any damages arising from the use of this software."),
+} | {
+    # Forms that name a license in the same way for each.
+    f"{license} named": (
+        f"SPDX-License-Identifier: {license}", f"Distributed under the terms of the {name} license.",
+        f"Licensed under the {name} license.")
+    for license, name in {
+        "MIT": "MIT", "Apache-2.0": "Apache 2.0", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause",
+        "ISC": "ISC", "MPL-2.0": "MPL 2.0", "GPL-2.0": "GPL v2", "GPL-3.0": "GPL v3", "LGPL-2.1": "LGPL v2.1",
+        "LGPL-3.0": "LGPL v3", "AGPL-3.0": "AGPL v3", "Unlicense": "Unlicense", "Zlib": "zlib"}.items()
+} | {
+    f"{family}-{version}.0 short": f"Licensed under the {family}v{version}."
+    for family, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "3"), ("AGPL", "3"))
+} | {
+    # Headings of the full texts.
+    "Apache-2.0 text": "Apache License Version 2.0, January 2004",
+    "GPL-2.0 text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1 text": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0 text": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0 text": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0 text": "Mozilla Public License Version 2.0",
 } | {
     f"{family}-{version if '.' in version else version + '.0'}": _gnu(family, version)
     for family, version in (("GPL", "1"), ("GPL", "2"), ("GPL", "3"), ("LGPL", "2"), ("LGPL", "2.1"), ("LGPL", "3"),
@@ -114,6 +135,9 @@ MARKS = {w: w for w in ("affero apache artistic boost bsd cc0 eclipse eupl isc l
     "noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa", "noderivatives": "nd",
     "noderivs": "nd", "derivatives": "nd", "derivs": "nd"} | {f"{v}{d}": str(d) for v in ("", "v") for d in range(10)}
 
+#: Words that name a license; those of a template must all stand in a notice.
+NAMES = frozenset("mit isc bsd apache mpl gpl lgpl agpl gplv2 gplv3 lgplv3 agplv3 zlib unlicense".split())
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 
@@ -186,7 +210,8 @@ class Notices:
             last[wording] = offset
             matched, first, end = align(wanted, words, offset)
             coverage = matched / len(wanted)
-            if coverage >= MIN_COVERAGE and marks(words[first:end]) == self.marks[wording]:
+            named = NAMES.intersection(wanted) <= set(words[first:end])
+            if coverage >= MIN_COVERAGE and named and marks(words[first:end]) == self.marks[wording]:
                 found.append((matched, coverage, self.names[wording], places[first][0], places[end - 1][1]))
         kept: list[tuple] = []
         for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
@@ -203,7 +228,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]
     """License notices, one row each: id_col, license, coverage, start, end.
 
     coverage is the share of the template's words that match in order, at least
-    0.8; words that tell licenses apart, like versions, must all match. start and
+    0.8; words that tell licenses apart, like names and versions, must all match.
+    A notice of two words, such as "License: MIT", is too short to be found. start and
     end are characters of the text, the end exclusive. Where
     notices overlap, the one with more matched words counts. Null and empty texts
     hold none. Repeated rows give repeated results. Templates must have words;

@@ -86,13 +86,16 @@ def source_cuts(sizes: DataFrame) -> DataFrame:
         within = F.col("upto") <= F.col("budget")
         inside = (histogram.withColumn("upto", upto).groupBy(F.col("of").alias("source"))
                   .agg(F.max(F.when(within, F.col("upto"))).alias("words"),
-                       F.min(F.when(~within, F.col("bucket"))).alias("bucket")))
+                       F.min(F.when(~within, F.struct("bucket", "upto"))).alias("edge")))
         last = F.lit((1 << BUCKET_BITS) - 1)
+        # In the end the document at the edge is taken if its source is nearer to the target with it.
+        with_edge, without = F.col("edge.upto") - F.col("budget"), F.col("budget") - F.coalesce("words", F.lit(0))
+        nearer = F.when(with_edge < without, 1).otherwise(0) if level == LEVELS - 1 else F.lit(0)
         cuts = stored(
             cuts.join(inside, _same_source("source", "of"), "left").select(
                 "of", "source_size", "target", "copies",
                 (F.col("budget") - F.coalesce("words", F.lit(0))).alias("budget"),
-                (F.shiftleft("cut", BUCKET_BITS) + F.coalesce("bucket", last)).alias("cut")), "mixture")
+                (F.shiftleft("cut", BUCKET_BITS) + F.coalesce("edge.bucket", last) + nearer).alias("cut")), "mixture")
     return cuts
 
 
@@ -113,7 +116,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns id_col, size (words), source_size, target (of the source) and taken:
     a multiple of size, for the whole copies that fit into the target and one more
-    for documents up to the cut. Null and empty texts have size 0; null is a
+    for documents up to the cut, which lies where the source is nearest to its target. Null and empty texts have size 0; null is a
     source of its own. Rows that share an id share their place, so they are taken
     or left together.
     """
@@ -127,10 +130,12 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
     """The documents of the mix with all their columns, each as often as mix_sources takes it."""
     cuts = source_cuts(_sizes(docs, id_col, text_col, source_col)).select(
-        F.struct("of", "copies", "cut").alias("_cut"))
-    repeated = F.explode(F.array_repeat(F.lit(0), _copies(_place(id_col), "_cut.")))
-    return (docs.join(cuts, F.col(source_col).cast("string").eqNullSafe(F.col("_cut.of")))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), repeated.alias("_copy")).drop("_copy"))
+        F.struct("of", "copies", "cut").alias("source_cut"))
+    # The documents travel as one column, so that none of theirs can clash with the others.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    repeated = F.explode(F.array_repeat(F.lit(0), _copies(_place(f"doc.`{id_col}`"), "source_cut.")))
+    return (rows.join(cuts, F.col(f"doc.`{source_col}`").cast("string").eqNullSafe(F.col("source_cut.of")))
+            .select("doc", repeated.alias("copy")).select("doc.*"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by distances in a low-dimensional stable projection.
 
 Vectors are projected onto a few Gaussian directions. For a vector at distance d,
-its squared projected distance over d^2 follows a chi-square distribution. Each
-block of vectors is indexed by a kd-tree over the projections. A query walks the
-tree's leaves from near to far and verifies their vectors by exact distance. It
-stops when the projected distance to all that is left is so large that a vector
+its squared projected distance over d^2 follows a chi-square distribution. A kd-tree
+over the projections of a sample deals the table into cells, and each cell has a
+kd-tree of its own. A query starts in its own cell and then visits only cells near
+enough. There it walks the tree's leaves from near to far and verifies their
+vectors by exact distance. It stops when the projected distance to all that is left is so large that a vector
 nearer than the current k-th best would have turned up before with the wanted
 probability. So recall is set by CONFIDENCE, not by a limit on candidates.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoprofile.llm.staging import table
-from geoprofile.llm.vectors import best_per_query, distinct_ids, matrix, search_blocks, usable
+from geoprofile.llm.vectors import matrix, search_cells, usable
 
 NEIGHBOURS = 10
 #: Projected dimensions (even) and the probability with which a true neighbour is met.
 DIMENSIONS, CONFIDENCE = 16, 0.98
-LEAF_ROWS, BLOCK_ROWS = 64, 16_384
+LEAF_ROWS = 64
 
 
 def chi_square(x: float, dimensions: int = DIMENSIONS) -> float:
@@ -37,6 +39,7 @@ def chi_square(x: float, dimensions: int = DIMENSIONS) -> float:
     return 1 - total
 
 
+@lru_cache
 def stopping_ratio(confidence: float = CONFIDENCE) -> float:
     """The x at which chi_square reaches the confidence."""
     low, high = 0.0, 1000.0
@@ -82,17 +85,28 @@ class Tree:
                 heapq.heappush(queue, (float(gap @ gap), child))
 
 
+def projected(vectors: np.ndarray) -> np.ndarray:
+    """Projections onto directions that depend on the vectors' width only."""
+    return vectors @ np.random.default_rng(17).standard_normal((vectors.shape[1], DIMENSIONS))
+
+
+def near_enough(query: np.ndarray, bound: float, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Boxes of projections that may hold a vector nearer than the bound, by the chi-square test."""
+    gaps = np.maximum(np.maximum(lows - query, query - highs), 0)
+    return (gaps**2).sum(axis=1) <= stopping_ratio() * bound**2
+
+
 def _search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     found: list[tuple[np.ndarray, ...]] = []
     if len(queries) and len(rows):
-        queries, rows = distinct_ids(queries), distinct_ids(rows)
         ids, vectors = rows.vec_id.to_numpy(), matrix(rows.vector)
-        directions = np.random.default_rng(17).standard_normal((vectors.shape[1], DIMENSIONS))
-        tree, ratio = Tree(vectors @ directions), stopping_ratio()
-        for query_id, query in zip(queries.vec_id, matrix(queries.vector), strict=True):
+        tree, ratio, asked = Tree(projected(vectors)), stopping_ratio(), matrix(queries.vector)
+        for query_id, query, at, bound in zip(queries.vec_id, asked, projected(asked), queries.bound, strict=True):
             best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-            for distance, leaf in tree.outwards(query @ directions):
-                if len(best) == NEIGHBOURS and distance > ratio * best[-1] ** 2:
+            bound = np.inf if pd.isna(bound) else bound
+            for distance, leaf in tree.outwards(at):
+                bound = min(bound, best[-1]) if len(best) == NEIGHBOURS else bound
+                if distance > ratio * bound**2:
                     break
                 apart = vectors[leaf] - query
                 scores = np.sqrt(np.einsum("ij,ij->i", apart, apart))
@@ -120,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     those of the same width.
     """
     rows = usable(vectors, id_col, vector_col, zero=False)
-    return best_per_query(search_blocks(rows, is_query, BLOCK_ROWS, _search, "double"), NEIGHBOURS, smallest=True)
+    return search_cells(rows, is_query, projected, near_enough, _search, NEIGHBOURS, True, "double")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:

@@ -30,9 +30,11 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word of 6 to 64 characters with at least five digits, or an @ and a digit.
-CANDIDATE = (r"(?<![A-Za-z0-9@._%+#-])(?=(?:[A-Za-z@._%+#-]*+[0-9]){5}|[A-Za-z0-9._%+#-]++@)"
-             r"[A-Za-z0-9@._%+#-]{6,64}+(?![A-Za-z0-9@._%+#-])")
+#: Groups of digits joined by a bracket, dot or hyphen, or by a space if at least two digits follow; or one
+#: word with at least five digits or with an @.
+GROUPS = r"\(?[0-9]{2,}+(?:[().-][0-9]++|[\x20().-]{1,2}+[0-9]{2,}+)++(?![A-Za-z0-9@_%+#])"
+WORD = (r"(?=(?:[A-Za-z@._%+#-]*+[0-9]){5}|[A-Za-z0-9._%+#-]++@)[A-Za-z0-9@._%+#-]{6,}+")
+CANDIDATE = rf"(?<![A-Za-z0-9@._%+#(-])(?<![0-9][\x20)])(?:{GROUPS}|{WORD})"
 #: Rounds of scoring, and what a pattern needs to be trusted.
 ROUNDS, MIN_SEEDS, MIN_SCORE = 3, 5, 0.8
 CONTEXT_LENGTH = 40

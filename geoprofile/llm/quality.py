@@ -151,7 +151,8 @@ def train_scorer(texts: DataFrame) -> np.ndarray:
 
     places = 1 << 20
     share = min(places, max(1, TRAINING_DOCUMENTS * places // sum(counts)))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(places)) < share)
+    # Copies of a text count once; otherwise a text repeated very often would be most of the rows.
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(places)) < share).distinct()
     weights = (chosen.mapInArrow(sampled, "features binary, good double")
                .withColumn("corpus", F.lit("all")).groupBy("corpus").applyInPandas(fit, "weights binary").collect())
     return np.frombuffer(weights[0][0], np.float32) if weights else np.zeros(FEATURES + 1, np.float32)

@@ -250,3 +250,51 @@ def test_shards_are_even_and_stable(rows):
     assert moved < 150
     placed = place_on_shards(rows([(None, 1), (5, 1), (5, 2)], "doc_id long, slot int"), names).collect()
     assert len(placed) == 3 and len({r.shard for r in placed if r.doc_id == 5}) == 1
+
+
+def test_identifiers_in_groups_are_discovered(rows):
+    """Made-up numbers: the words before international numbers lead to local ones."""
+    seeds = [(i, f"Please call +1 555 010 {1000 + i} today") for i in range(40)]
+    local = ["555 010 7777", "(555) 010-7777", "555-010-7777", "a" * 70 + "55501077"]
+    data = seeds + [(100 + i, f"So please call {v} today") for i, v in enumerate(local)]
+    data += [(200, "We sold 555 010 7777 of them"), (201, "12 34 " * 60_000)]
+    got = {r.doc_id: [(s.kind, s.value, s.start) for s in r.spans] for r in personal_data(rows(data, DOCS)).collect()}
+    assert {i: got[100 + i] for i in range(4)} == {i: [("phone", v, 15)] for i, v in enumerate(local)}
+    assert got[200] == got[201] == []
+
+
+@pytest.mark.parametrize(("notice", "license"), [
+    ("Distributed under the terms of the MIT license.", "MIT named"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0 named"),
+    ("Licensed under the GPLv3", "GPL-3.0 short"), ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", "GPL-3.0 text"),
+    ("Distributed under the terms of the Foo license.", None)])
+def test_short_license_forms(rows, notice, license):
+    found = find_licenses(rows([(1, f"Some words. {notice} More words.")], DOCS)).collect()
+    assert [r.license for r in found] == ([license] if license else [])
+
+
+def test_mix_is_as_near_to_its_targets_as_one_document_allows(rows):
+    r = random.Random(6)
+    data = [(i, "w " * r.choice([0, 1, 5, 300]), r.choice("aaab") if i % 9 else None) for i in range(300)]
+    mixed = mix_sources(rows(data, DOCS + ", source string")).collect()
+    source = {i: s for i, _, s in data}
+    for name in ("a", "b", None):
+        own = [m for m in mixed if source[m.doc_id] == name]
+        off = sum(m.taken for m in own) - own[0].target
+        # Taking one more copy of the next document, or one less of the last, brings no source nearer.
+        assert abs(off) <= max(m.size for m in own) / 2 + 1e-6
+
+
+def test_extra_columns_may_have_any_name(rows):
+    data = [(1, "some words", "a", 1, 2, 3, 4)] * 2
+    docs = rows(data, DOCS + ", source string, _cut int, _copy int, doc int, source_cut int")
+    assert take_mix(docs).columns == docs.columns and take_mix(docs).first()._copy == 2
+
+
+def test_training_rows_stay_few_with_a_repeated_text(rows):
+    """Good texts, junk, and one text repeated very often."""
+    good = [" ".join(w + "." if i % 9 == 8 else w for i, w in enumerate(
+        random.Random(k).choices("the of and to in is that it for was on are with they be at one have this".split(), k=60)))
+        for k in range(200)]
+    data = [(i, t) for i, t in enumerate(good + ["$$$ ### " * 40] * 3000)]
+    kept = {r.doc_id for r in score_quality(rows(data, DOCS)).where("kept").select("doc_id").collect()}
+    assert not kept & set(range(200, 3200))

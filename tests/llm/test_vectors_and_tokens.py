@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoprofile.llm.byte_pairs import encode_texts
-from geoprofile.llm.exact_search import top_products
-from geoprofile.llm.nearest import nearest_neighbours
+from geoprofile.llm import vectors as cells
+from geoprofile.llm.exact_search import TOP, _search, cell_key, may_beat, top_products
+from geoprofile.llm.nearest import NEIGHBOURS, near_enough, nearest_neighbours, projected
+from geoprofile.llm.nearest import _search as near_search
 
 VECTORS = "vec_id long, embedding array<float>, score int"
 
@@ -73,3 +75,37 @@ def test_tokens_match_the_tokenizers_library(rows):
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.token_ids == struct.pack(f"<{len(ids)}I", *ids)
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_searches_over_many_cells(rows):
+    """Clustered vectors, one of them very often, in cells of 100 rows."""
+    r = np.random.default_rng(4)
+    made = np.concatenate([r.normal(r.normal(0, 9, 12), 1, (250, 12)) for _ in range(8)] + [np.ones((400, 12))]).round(3)
+    data = rows([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    usable, queries = cells.usable(data, "vec_id", "embedding"), range(0, 2400, 60)
+    asked = F.col("vec_id") % 60 == 0
+    near = cells.search_cells(usable, asked, projected, near_enough, near_search, NEIGHBOURS, True, "double", 100)
+    hits, found = 0, near.collect()
+    for q in queries:
+        exact = np.sqrt(((made - made[q]) ** 2).sum(axis=1))
+        exact[q] = np.inf
+        hits += sum(x.score <= np.sort(exact)[9] + 1e-9 for x in found if x.query_id == q)
+    assert len(found) == 10 * len(queries) and hits >= 0.95 * len(found)
+
+    whole = np.floor(made * 256)
+    scaled = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
+    best = cells.search_cells(scaled, asked, cell_key, may_beat, _search, TOP, False, "long", 100).collect()
+    want = set()
+    for q in queries:
+        scores = whole @ whole[q]
+        scores[q] = -np.inf
+        order = np.lexsort((np.arange(len(made)), -scores))[:TOP]
+        want |= {(q, i + 1, int(v), int(scores[v])) for i, v in enumerate(order)}
+    assert {tuple(x) for x in best} == want
+
+
+def test_cells_halve_the_rows():
+    keys = np.random.default_rng(3).normal(size=(1000, 3))
+    splits = cells.cell_tree(keys, 8)
+    assert np.bincount(cells.cell_of(keys, splits), minlength=8).tolist() == [125] * 8
+    assert cells.cell_of(keys, []).tolist() == [0] * 1000
