@@ -15,6 +15,8 @@ grows with the corpus is sent to every executor.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -194,27 +196,74 @@ def possibly_shared(references: DataFrame, filters: DataFrame, shards: int = SHA
             .mapInArrow(_passing, "line_key binary, id long"))
 
 
-def _rewriter(text_col: str, names: list[str]):
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, totals, dropped = [], [], []
-            for text, keys in zip(batch.column(text_col).to_pylist(), batch.column("_keys").to_pylist(),
-                                  strict=True):
-                text = text or ""
-                lines, total = [text], text.count("\n") + 1
-                if keys:
-                    drop = set(keys)
-                    lines = [x for x in text.split("\n") if line_key(x.encode()) not in drop]
-                totals.append(total)
-                dropped.append(total - len(lines) if keys else 0)
-                texts.append("\n".join(lines))
-            new = {text_col: pa.array(texts, pa.string()), "n_lines": pa.array(totals, pa.int64()),
-                   "n_dropped": pa.array(dropped, pa.int64())}
-            yield pa.RecordBatch.from_arrays([new[n] if n in new else batch.column(n) for n in names], names)
-    return rewrite
-
-
-def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@dataclass(frozen=True)
+class LineIndex:
+    """Stored state of a corpus: its references, the lines that enough documents share, and their filters."""
+
+    references: DataFrame
+    shared: DataFrame
+    filters: DataFrame
+    shards: int
+
+
+def line_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
+    """The state for a corpus; rows that repeat an id are one document."""
+    references = stored(line_references(docs, id_col, text_col), "line_references")
+    shared = stored(shared_lines(references), "shared_lines")
+    shards = SHARDS + shared.count() // LINES_PER_SHARD
+    return LineIndex(references, shared, stored(update_filters(None, shared, shards=shards), "line_filters"), shards)
+
+
+def changed_index(index: LineIndex, added: DataFrame | None = None, removed: DataFrame | None = None,
+                  id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
+    """The state after documents come (`added`, with texts) and go (`removed`, with ids).
+
+    Added documents replace those of the same id. Only lines of these documents are
+    counted anew, and the filters change by the keys that became shared or no longer are.
+    A filter that overflows is made anew.
+    """
+    new = index.references.limit(0) if added is None else stored(line_references(added, id_col, text_col), "line_references")
+    gone = [df.select(F.col(id_col).cast("long").alias("id")) for df in (added, removed) if df is not None]
+    if not gone:
+        return index
+    gone = stored(reduce(DataFrame.union, gone).distinct(), "line_references")
+    lines = stored(index.references.join(gone, "id", "left_semi").select("line_key").union(new.select("line_key"))
+                   .distinct(), "line_references")
+    references = stored(index.references.join(gone, "id", "left_anti").select("line_key", "id")
+                        .union(new.select("line_key", "id")), "line_references")
+    counted = stored(shared_lines(references.join(lines, "line_key", "left_semi")), "shared_lines")
+    shared = stored(index.shared.join(lines, "line_key", "left_anti").select(*counted.columns).union(counted),
+                    "shared_lines")
+    joined = counted.join(index.shared, "line_key", "left_anti")
+    left = index.shared.join(lines, "line_key", "left_semi").join(counted, "line_key", "left_anti")
+    filters = stored(update_filters(index.filters, joined, left, index.shards), "line_filters")
+    full = filters.where(F.length("cells") == 0).select("shard")
+    if not full.isEmpty():
+        keys = shared.withColumn("shard", _shard(index.shards)).join(full, "shard", "left_semi")
+        filters = stored(filters.join(full, "shard", "left_anti").select("shard", "cells")
+                         .union(update_filters(None, keys, shards=index.shards)), "line_filters")
+    return LineIndex(references, shared, filters, index.shards)
+
+
+def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, totals, dropped = [], [], []
+        for text, keys in zip(batch.column("text").to_pylist(), batch.column("keys").to_pylist(), strict=True):
+            text = text or ""
+            lines, total = [text], text.count("\n") + 1
+            if keys:
+                drop = set(keys)
+                lines = [x for x in text.split("\n") if line_key(x.encode()) not in drop]
+            totals.append(total)
+            dropped.append(total - len(lines) if keys else 0)
+            texts.append("\n".join(lines))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],
+            ["doc", "text", "n_lines", "n_dropped"])
+
+
+def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      index: LineIndex | None = None) -> DataFrame:
     """Docs without the long lines that at least three documents share, but for one copy.
 
     Lines count as the same when they agree without white space at both ends and
@@ -223,19 +272,22 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     n_dropped; columns of docs so called are replaced. A null or empty text is one
     empty line, and the result is an empty text. Rows that repeat an id count as
     one document; rows without an id count for nothing and stay whole.
+
+    `index` is the kept state of the corpus that docs belong to, after any changes
+    (see changed_index); without it, docs are the corpus.
     """
-    references = stored(line_references(docs, id_col, text_col), "line_references")
-    shared = stored(shared_lines(references), "shared_lines")
-    shards = SHARDS + shared.count() // LINES_PER_SHARD
-    hits = possibly_shared(references, update_filters(None, shared, shards=shards), shards).join(shared, "line_key")
-    drops = (hits.where("id < last_id").groupBy(F.col("id").alias("_id"))
-             .agg(F.collect_set("line_key").alias("_keys")))
+    index = index or line_index(docs, id_col, text_col)
+    hits = possibly_shared(index.references, index.filters, index.shards).join(index.shared, "line_key")
+    drops = hits.where("id < last_id").groupBy("id").agg(F.collect_set("line_key").alias("keys"))
     docs = docs.drop("n_lines", "n_dropped")
-    fields = [f if f.name != text_col else T.StructField(text_col, T.StringType()) for f in docs.schema]
-    schema = T.StructType([*fields, T.StructField("n_lines", T.LongType()),
-                           T.StructField("n_dropped", T.LongType())])
-    return (docs.join(drops, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
-            .mapInArrow(_rewriter(text_col, schema.names), schema))
+    # The other columns travel as one, so that their names can't clash.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("doc")
+    rows = docs.select(others, F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    doc = T.StructType().add("doc", rows.schema["doc"].dataType).add("text", "string")
+    found = (rows.join(drops, "id", "left").select("doc", "text", "keys")
+             .mapInArrow(_rewrite, doc.add("n_lines", "long").add("n_dropped", "long")))
+    return found.select(*(F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns),
+                        "n_lines", "n_dropped")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from geoprofile.llm.near_duplicates import near_duplicates, signature
 from geoprofile.llm.personal_data import listed, personal_data
 from geoprofile.llm.quality import score_quality
 from geoprofile.llm.repeated_lines import (
-    CuckooFilter, drop_shared_lines, line_references, shared_lines, update_filters, without_documents)
+    CuckooFilter, changed_index, drop_shared_lines, line_index, line_references, shared_lines, update_filters,
+    without_documents)
 from geoprofile.llm.shards import place_on_shards, slot_owners
 from geoprofile.llm.shingles import NOT_ALPHANUMERIC, word_runs, words_by_text
 
@@ -298,3 +299,39 @@ def test_training_rows_stay_few_with_a_repeated_text(rows):
     data = [(i, t) for i, t in enumerate(good + ["$$$ ### " * 40] * 3000)]
     kept = {r.doc_id for r in score_quality(rows(data, DOCS)).where("kept").select("doc_id").collect()}
     assert not kept & set(range(200, 3200))
+
+
+def _plain_lines(docs):
+    """Texts without shared lines, by counting."""
+    key = lambda line: line.strip(" \t\n\v\f\r").lower()
+    holders = defaultdict(set)
+    for i, text in docs.items():
+        for line in text.split("\n"):
+            if len(key(line)) >= 20:
+                holders[key(line)].add(i)
+    gone = lambda i, line: len(holders[key(line)]) >= 3 and i != max(holders[key(line)])
+    return {i: "\n".join(x for x in t.split("\n") if not gone(i, x)) for i, t in docs.items()}
+
+
+def test_documents_come_and_go(rows):
+    r = random.Random(12)
+    lines = [f"Line {k} is shared by some documents{' ' * (k % 3)}" for k in range(12)] + ["short", ""]
+    make = lambda ids: {i: "\n".join(r.choices(lines, k=5)) for i in ids}
+    frame = lambda docs: rows(list(docs.items()), DOCS)
+    cleaned = lambda docs, index: {x.doc_id: x.text for x in drop_shared_lines(frame(docs), index=index).collect()}
+    first, more = make(range(20)), make(range(15, 40))
+    index = line_index(frame(first))
+    assert cleaned(first, index) == _plain_lines(first)
+    larger = changed_index(index, added=frame(more))
+    assert cleaned(first | more, larger) == _plain_lines(first | more)
+    fewer = changed_index(larger, removed=rows([(i,) for i in range(20, 40)], "doc_id long"))
+    back = changed_index(fewer, added=frame({i: first[i] for i in range(15, 20)}))
+    assert cleaned(first, back) == _plain_lines(first)
+    assert {bytes(x.line_key) for x in back.shared.collect()} == {bytes(x.line_key) for x in index.shared.collect()}
+
+
+def test_lines_with_columns_of_any_name(rows):
+    data = [(i, "A line of more than twenty characters", 7, 8, 9) for i in range(3)]
+    got = drop_shared_lines(rows(data, DOCS + ", _id int, keys int, id int"))
+    assert got.columns == ["doc_id", "text", "_id", "keys", "id", "n_lines", "n_dropped"]
+    assert {tuple(x)[1:] for x in got.collect()} == {("", 7, 8, 9, 1, 1), (data[0][1], 7, 8, 9, 1, 0)}
