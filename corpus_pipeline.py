@@ -22,8 +22,9 @@ from geoprofile.llm.staging import stored, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality scorer accepts."""
-    return score_quality(docs).where("kept").select(docs.columns)
+    """Documents that the quality scorer accepts, with their own columns unchanged."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    return score_quality(rows).where("kept").select("doc.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all rows without an id."""
+    """One document of each group of near-duplicates, and all rows without an id.
+
+    Ids must be unique: of rows that repeat an id, any one stays, whatever their texts.
+    """
     first = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
     return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .unionByName(docs.where("doc_id is null")).select(docs.columns))
