@@ -111,7 +111,7 @@ def table_order(df: DataFrame) -> DataFrame:
     sizes = b.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (b.join(F.broadcast(offsets), "_file")
+    return (b.join(offsets, "_file")
             .withColumn("row_pos", (F.col("_offset") + F.col("_row")).cast("bigint"))
             .drop("_file", "_row", "_offset", "_n"))
 
