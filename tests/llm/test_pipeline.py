@@ -37,6 +37,7 @@ def test_stages_do_their_work(stages):
     _, out = stages
     names = list(out)
     assert all(out[n].columns == [f.split()[0] for f in DOCS.split(", ")] for n in names[:-1])
+    assert {(r.kept, r.quality) for n in names[:-1] for r in out[n].collect()} == {(5, "x")}
     ids = {n: [r.doc_id for r in out[n].collect()] for n in names}
     assert set(range(120)) <= set(ids[names[0]]) and not {122, 123, 124} & set(ids[names[0]])
     texts = {r.doc_id: r for r in out[names[1]].collect()}
