@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoprofile.plans import (analysis, archive, catchments, counties, extraction, fetch_list, figures,
-                              loads, model, newest, seeds, topics, zips)
+                              loads, matching, model, newest, seeds, shortlist, topics, zips)
 from geoprofile.sources.storage import run_folder
 from geoprofile.sources.tables import read_table
 
@@ -374,3 +374,11 @@ def figure_correlations(spark, base):
 
 def location_variance(spark, base):
     return figures.location_variance(figures.current_figures(_t(spark, base, "zip_pages"), _t(spark, base, "crime_rows")))
+
+
+def crime_matched_zips(spark, base):
+    return matching.crime_matched_zips(figures.current_figures(_t(spark, base, "zip_pages"), _t(spark, base, "crime_rows")))
+
+
+def location_shortlist(spark, base):
+    return shortlist.location_shortlist(_location_features(spark, base))
