@@ -1,21 +1,12 @@
-"""Intermediate tables of multi-step operations, in the cluster's shared folder."""
+"""Tables that the operations read, and those that they keep between their steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoprofile.sources.storage import run_folder
+from geoprofile.sources.storage import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df as Parquet below spark.checkpoint.dir and read it back.
-
-    Later steps start from the files, so the work before them runs once and a
-    lost executor doesn't cause it to run again.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
