@@ -3,9 +3,10 @@ per rule about text nodes, plus markup that is broken on purpose.
 
 All pages here are made up for the tests."""
 
+import random
 import time
 
-from geoprofile.functions.pagetree import read_page
+from geoprofile.functions.pagetree import PageReader, read_page
 from geoprofile.plans.rules import county_rules, zip_rules
 
 PAGE = """<html><head><script>if(a<b){document.write("</p>")}</script></head><body>
@@ -151,3 +152,23 @@ def test_income_table_is_at_most_two_levels_up():
     rules = zip_rules(["household_income"])
     assert read_page(page % ("", ""), rules) == {"household_income.local": ["$1"], "household_income.state": ["$2"]}
     assert read_page(page % ("<div>", "</div>"), rules) == {}
+
+
+def test_blocks_without_a_wanted_label_stay_unread():
+    page = "<body>%s<div><b>Males:</b> 12<br/></div></body>" % ("<div><b>Other:</b> <i>7</i></div>" * 100)
+    reader = PageReader(zip_rules(["males"]))
+    assert reader.read(page) == {"males": [" 12"]}
+    assert len(reader.tree(page).texts) == 2
+
+
+def test_unread_blocks_change_no_result():
+    """Random markup, made up for the test, read with and without leaving blocks unread."""
+    r = random.Random(5)
+    pieces = ["<div>", "</div>", "<b>", "</b>", "<p>", "</p>", "<table><tr><td>Z</td><td>7</td></tr></table>", "<td>", "</td>",
+              "<tr>", "Males:", "Mal", "es:", " 5", "&#77;ales:", "<br/>", "</i>", "<i>", "<!-- x -->", "<!x>", "<script>", "</script>",
+              '<div class="hgraph">', "Salary/wage:", "<b'>", "<", "'", '<div x="/">', "<div/>", "<ul>", "<li>", "</ul>"]
+    few, every = (PageReader(zip_rules(["males", "salary_wage"])) for _ in range(2))
+    every.few = False
+    for _ in range(20_000):
+        page = "".join(r.choices(pieces, k=r.randint(3, 30)))
+        assert few.read(page) == every.read(page), page
