@@ -117,3 +117,20 @@ def test_profile_jobs_read_pages_from_their_splits(spark, tiny):
                counties.county_profiles(read_table(spark, tiny, "county_pages"))):
         before = df._jdf.queryExecution().executedPlan().toString().split("MapInArrow")
         assert len(before) == 2 and "Exchange" not in before[1]
+
+
+def test_filters_read_the_errors_of_a_page(spark):
+    """Choosing valid pages must not work out every check again inside the filter."""
+    pages = spark.createDataFrame([(1, "http://places.example/zips/1.html", None, None, 200, "<p>x</p>")],
+                                  ARCHIVE_SCHEMA)
+    good, rejected = zips.split_valid_pages(zips.profiled_pages(pages))
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    for df in (good, rejected):
+        filters = [n for n in nodes(df._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Filter"]
+        assert filters
+        assert not [n for n in filters if "hits" in n.references().toSeq().mkString(",")]
