@@ -172,3 +172,31 @@ def test_unread_blocks_change_no_result():
     for _ in range(20_000):
         page = "".join(r.choices(pieces, k=r.randint(3, 30)))
         assert few.read(page) == every.read(page), page
+
+
+def test_blocks_of_a_known_form_are_not_read_again():
+    """Only the first of many blocks that differ in their numbers goes through the whole reader."""
+    reader = PageReader(zip_rules())
+    page = "<html><body><div><b>Males:</b> {} people<br/></div></body></html>"
+    assert reader.read(page.format("1,403")) == {"males": [" 1,403 people"]}
+    reader.blocks.worked_out = None
+    assert reader.read(page.format("$2 (5%)")) == {"males": [" $2 (5%) people"]}
+
+
+def test_known_blocks_change_no_result():
+    """Made-up pages: numbers, labels in number-like texts, one label in several places, cut markup."""
+    rules = zip_rules() + [("share", "NEXT", "% of men", {})]
+    blocks = ["<div><b>Males:</b> {}<br/></div>", "<div><b>{} Males:</b> 7</div>", "<div><b>{}% of men</b>{}</div>",
+              "<div>Males: {}<b>x</b>{}</div>", "<p><b>Males:</b>{}</p>", "<div><b>{}</b> {} &amp; more</div>",
+              "<div><b>Salary/wage:</b><div class='hgraph'><table><tr><td>Z</td><td>{}</td></tr>"
+              "<tr><td>S</td><td>-{}</td></tr></table></div></div>", "<div><!-- {} > 5 --><b>Females:</b>{}</div>",
+              "<div><ul><li><b>Travel time to work (commute) in zip code</b></li><li><span>{}</span>{} minutes</li></ul></div>"]
+    numbers = ["1", " 2,403", "$5 (0.7%)", "-$12", "3%", "n/a", "", "&nbsp;4", "1999 Males:"]
+    rng = random.Random(5)
+    reader, plain = PageReader(rules), PageReader(rules)
+    plain.blocks.usable = False
+    for _ in range(3000):
+        page = "".join(b.format(*rng.choices(numbers, k=2)) for b in rng.choices(blocks, k=rng.randint(1, 4)))
+        page = f"<div class='hgraph'>{page}</div>" if rng.random() < 0.3 else page
+        page = page[:rng.randint(1, len(page))] if rng.random() < 0.2 else page
+        assert reader.read(page) == plain.read(page), page
