@@ -134,3 +134,12 @@ def test_filters_read_the_errors_of_a_page(spark):
         filters = [n for n in nodes(df._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Filter"]
         assert filters
         assert not [n for n in filters if "hits" in n.references().toSeq().mkString(",")]
+
+
+def test_a_profile_is_built_with_the_named_parts_only(spark, tiny):
+    pages = read_table(spark, tiny, "zip_pages")
+    few = zips.profiled_pages(pages, distinct=False, parts=["unemployment", "state"])
+    assert few.schema["profile"].dataType.names == ["state", "unemployment"]
+    whole, scalars = (zips.profiled_pages(pages, distinct=False, parts=p) for p in (None, zips.PARTS_WITH_SCALARS))
+    flat = [df.select(*zips.flatten_scalars(df, "profile")).columns for df in (whole, scalars)]
+    assert flat[0] == flat[1]
