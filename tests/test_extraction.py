@@ -2,8 +2,12 @@
 (all made up for the tests)."""
 
 import datetime as dt
+import random
 
-from geoprofile.plans import analysis, archive, counties, extraction
+from pyspark.sql import functions as F
+
+from geoprofile.plans import analysis, archive, counties, extraction, zips
+from geoprofile.plans.rules import zip_rules
 from geoprofile.sources.tables import ARCHIVE_SCHEMA
 from tests.test_pagetree import PAGE
 
@@ -28,6 +32,14 @@ def pages_df(spark, rows, kind="zips"):
     return spark.createDataFrame(data, ARCHIVE_SCHEMA)
 
 
+def test_pages_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+    made_up = [(str(i), random.Random(i).randbytes(15_000).hex()) for i in range(300)]
+    pages_df(spark, made_up).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.schema(ARCHIVE_SCHEMA).parquet(str(tmp_path / "pages"))
+    parsed = zips.parse_pages(pages, zip_rules(["cost_of_living"])).select(F.spark_partition_id().alias("task"))
+    assert len({r.task for r in parsed.collect()}) > 1
+
+
 def test_distributions_and_maps(spark):
     pages = pages_df(spark, [("00001-0001", PAGE), ("00002-0002", SHORT_LIST),
                              ("00003-0003", PRICES)])
