@@ -143,3 +143,16 @@ def test_a_profile_is_built_with_the_named_parts_only(spark, tiny):
     whole, scalars = (zips.profiled_pages(pages, distinct=False, parts=p) for p in (None, zips.PARTS_WITH_SCALARS))
     flat = [df.select(*zips.flatten_scalars(df, "profile")).columns for df in (whole, scalars)]
     assert flat[0] == flat[1]
+
+
+def test_profiles_are_the_same_from_fields_and_from_stored_pages(spark, tiny, tmp_path):
+    """Fresh pages give found values as fields, stored ones as a map."""
+    pages = read_table(spark, tiny, "zip_pages")
+    fresh = zips.parse_pages(pages, zips.zip_rules(), as_fields=True)
+    assert {"notable.p", "header.small", "races.value"} <= set(fresh.schema["hits"].dataType.names)
+    zips.zip_hits(pages, only_usable=False).write.parquet(str(tmp_path / "parsed"))
+    stored = spark.read.parquet(str(tmp_path / "parsed"))
+    from_fields, from_map = ({r.page_id: (r.errors, r.profile) for r in zips.profiled_pages(p).collect()}
+                             for p in (pages, stored))
+    assert from_fields == from_map
+    assert any(profile.notable_locations for _, profile in from_fields.values())
