@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from geoprofile.operators.extract import PARSE_PARTITIONS
 from geoprofile.plans import analysis, archive, counties, extraction, zips
 from geoprofile.plans.rules import zip_rules
 from geoprofile.sources.tables import ARCHIVE_SCHEMA
@@ -36,8 +37,12 @@ def test_pages_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
     made_up = [(str(i), random.Random(i).randbytes(15_000).hex()) for i in range(300)]
     pages_df(spark, made_up).coalesce(1).write.parquet(str(tmp_path / "pages"))
     pages = spark.read.schema(ARCHIVE_SCHEMA).parquet(str(tmp_path / "pages"))
-    parsed = zips.parse_pages(pages, zip_rules(["cost_of_living"])).select(F.spark_partition_id().alias("task"))
-    assert len({r.task for r in parsed.collect()}) > 1
+    spark.conf.set(PARSE_PARTITIONS, "4")
+    try:
+        parsed = zips.parse_pages(pages, zip_rules(["cost_of_living"])).select(F.spark_partition_id().alias("task"))
+        assert len({r.task for r in parsed.collect()}) == 4
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)
 
 
 def test_distributions_and_maps(spark):
